@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chanlens.functions.text import code_prefix, code_starts, is_paid_search, tag_has
 from chanlens.profiles import PROFILES, VERTICALS, Period, VerticalProfile
 from chanlens.sources.exports import read_export
-from chanlens.sources.lookups import bounded_broadcast, read_voucher_codes
+from chanlens.sources.lookups import bounded_broadcast, read_voucher_codes, table_rows
 
 ATTRIBUTED_COLUMNS = ("vertical", "order_id", "sold_at", "day", "tag", "code", "discount",
                       "units", "label")
@@ -109,14 +109,16 @@ def voucher_prefix_lookup(voucher_codes: DataFrame, n: int = 5) -> DataFrame:
             .agg(F.max_by("category", "seq").alias("category")))
 
 
-def tag_by_prefix(sales: DataFrame, lookup: DataFrame, n: int = 5) -> DataFrame:
+def tag_by_prefix(sales: DataFrame, lookup: DataFrame, n: int = 5,
+                  lookup_rows: int | None = None) -> DataFrame:
     """Set ``tag`` from the dictionary category of the code's prefix (left lookup).
 
     A missing or unmatched code gets a null tag; the join never adds rows
-    because the lookup holds one row per prefix.
+    because the lookup holds one row per prefix.  ``lookup_rows`` bounds the
+    lookup's size (the dictionary's row count); it decides the broadcast.
     """
     small = bounded_broadcast(lookup.select(F.col("prefix").alias("_prefix"),
-                                            F.col("category").alias("_category")))
+                                            F.col("category").alias("_category")), lookup_rows)
     joined = sales.join(small, code_prefix(sales["code"], n) == small["_prefix"], "left")
     return joined.withColumn("tag", F.col("_category")).drop("_prefix", "_category")
 
@@ -151,7 +153,8 @@ def attributed_sales(
         if name == "train":
             if lookup is None:
                 lookup = voucher_prefix_lookup(read_voucher_codes(spark, data_dir))
-            df = tag_by_prefix(df, lookup)
+            df = tag_by_prefix(df, lookup,
+                               lookup_rows=table_rows(spark, data_dir, "voucher_codes"))
         frames.append(attribute(df, profile))
     out = frames[0]
     for frame in frames[1:]:

@@ -1,11 +1,18 @@
 """Order-grain aggregation behind every sales measure.
 
-Distinct orders are not additive, so the facts are first reduced to one row per
-(keys, label, order, voucher amount) and then per (keys, label, order).  From
-that order grain come the per-label sums, the per-line totals (distinct orders
-recounted over all labels) and the paid-search cohort.  Every step is a hash
-aggregate with a map-side partial stage, so a key holding a large share of the
-rows is collapsed before it is shuffled.
+Distinct orders are not additive, so the facts are reduced in one chain:
+
+1. per (keys, order, label, voucher amount): rows, units, cohort rows and units;
+2. per (keys, order, label): the same summed, plus the discount counted per row
+   (``disc_rows``) and once per distinct amount (``disc_once``);
+3. each (order, label) row keyed twice - by label for the label rows, by order
+   for the line rows - and aggregated, then reduced once more per label and per
+   line (distinct orders recounted over all labels, so an order with two labels
+   counts once in the line total).
+
+Every step is a hash aggregate with a map-side partial stage, so a key holding a
+large share of the rows is collapsed before it is shuffled, and the facts are
+scanned once however many measures a job reads.
 """
 
 from __future__ import annotations
@@ -15,74 +22,112 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlens.operators.joins import join_keys
-
 MONEY = "decimal(20,2)"
 
+LABEL_STATS = ("rows", "units", "disc_rows", "disc_once", "cohort_rows", "cohort_units")
+
 
 def order_label_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period"),
                       ) -> DataFrame:
-    """One row per (keys, label, order_id) with rows, units and both voucher costs.
-
-    disc_rows  sum of the discount over the order's rows (row-level cost)
-    disc_once  sum of the order's distinct non-null amounts (cost counted once per order)
-    """
+    """One row per (keys, order_id, label) with rows, units and both voucher costs."""
     keys = list(keys)
     amounts = (attributed
-               .groupBy(*keys, "label", "order_id",
+               .groupBy(*keys, "order_id", "label",
                         F.col("discount").cast(MONEY).alias("amount"))
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.sum("units").alias("units"),
                     F.count_if("in_cohort").alias("cohort_rows"),
-                    F.sum(F.when(F.col("in_cohort"), F.col("units"))).alias("cohort_units"),
-                    F.max("in_cohort").alias("in_cohort")))
+                    F.sum(F.when(F.col("in_cohort"), F.col("units"))).alias("cohort_units")))
     return (amounts
-            .groupBy(*keys, "label", "order_id")
+            .groupBy(*keys, "order_id", "label")
             .agg(F.sum("rows").alias("rows"),
                  F.sum("units").alias("units"),
                  F.sum(F.col("amount") * F.col("rows")).alias("disc_rows"),
                  F.sum("amount").alias("disc_once"),
                  F.sum("cohort_rows").alias("cohort_rows"),
-                 F.sum("cohort_units").alias("cohort_units"),
-                 F.max("in_cohort").alias("in_cohort")))
+                 F.sum("cohort_units").alias("cohort_units")))
 
 
-def label_totals(orders: DataFrame, keys: Sequence[str] = ("vertical", "period")) -> DataFrame:
-    """Per (keys, label): distinct orders, rows, units and voucher costs (0 over none)."""
-    return (orders.groupBy(*keys, "label")
-            .agg(F.count("order_id").alias("orders"),
-                 F.sum("rows").alias("rows"),
-                 F.sum("units").alias("units"),
-                 F.coalesce(F.sum("disc_rows"), F.lit(0).cast(MONEY)).alias("disc_rows"),
-                 F.coalesce(F.sum("disc_once"), F.lit(0).cast(MONEY)).alias("disc_once"),
-                 F.sum("cohort_rows").alias("cohort_rows"),
-                 F.sum("cohort_units").alias("cohort_units")))
+def order_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period")
+                ) -> DataFrame:
+    """One row per (keys, order_id): its label entries, paid-search and voucher flags."""
+    keys = list(keys)
+    per_label = order_label_grain(attributed, keys)
+    entry = F.struct(F.col("label"), *[F.col(c) for c in LABEL_STATS])
+    return (per_label.groupBy(*keys, "order_id")
+            .agg(F.collect_list(entry).alias("entries"),
+                 (F.max(F.col("cohort_rows")) > 0).alias("in_cohort"),
+                 F.max(F.col("label") != "organic").alias("voucher_label")))
+
 
+def measures(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period")) -> DataFrame:
+    """Per-label and per-line measures in one table.
 
-def line_totals(orders: DataFrame, keys: Sequence[str] = ("vertical", "period")) -> DataFrame:
-    """Per line: distinct orders over all labels, rows, units and the paid-search cohort.
+    Columns: keys, label (null on line rows), is_line, orders (label rows: orders
+    with that label; line rows: distinct orders over all labels), rows, units,
+    disc_rows, disc_once (0 over none), cohort_rows, cohort_units, and on line
+    rows cohort_orders and overlap_orders (cohort orders with a non-organic label).
+    Null order ids never count as orders.
 
-    An order carrying two labels counts once here but once in each label row.
-    overlap_orders are cohort orders with at least one row labelled other than organic.
+    Each (order, label) row is read twice: once keyed by its label (label rows)
+    and once keyed by its order (line rows), so both levels come out of the same
+    two hash aggregates and the facts are aggregated once.
     """
     keys = list(keys)
-    per_order = (orders.where(F.col("order_id").isNotNull())
-                 .groupBy(*keys, "order_id")
-                 .agg(F.max("in_cohort").alias("in_cohort"),
-                      F.max(F.col("label") != "organic").alias("voucher_label")))
-    distinct = (per_order.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("orders"),
-                     F.count_if("in_cohort").alias("cohort_orders"),
-                     F.count_if(F.col("in_cohort") & F.col("voucher_label"))
-                      .alias("overlap_orders")))
-    sums = (orders.groupBy(*keys)
-            .agg(F.sum("rows").alias("rows"),
-                 F.sum("units").alias("units"),
-                 F.coalesce(F.sum("cohort_rows"), F.lit(0)).alias("cohort_rows"),
-                 F.coalesce(F.sum("cohort_units"), F.lit(0.0)).alias("cohort_units")))
-    return (join_keys(sums, distinct, keys, "left")
-            .select(*keys, "rows", "units",
-                    F.coalesce("orders", F.lit(0)).alias("orders"),
-                    F.coalesce("cohort_orders", F.lit(0)).alias("cohort_orders"),
-                    F.coalesce("overlap_orders", F.lit(0)).alias("overlap_orders"),
-                    "cohort_rows", "cohort_units"))
+    per_label = order_label_grain(attributed, keys)
+    doubled = per_label.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_line"))
+    line = F.col("is_line")
+    has_order = F.col("order_id").isNotNull()
+    first = (doubled
+             .groupBy(*keys, "is_line",
+                      F.when(~line, F.col("label")).alias("label_key"),
+                      F.when(line, F.col("order_id")).alias("order_key"))
+             .agg(F.count_if(has_order).alias("label_orders"),
+                  *[F.sum(c).alias(c) for c in LABEL_STATS],
+                  (F.max(F.col("cohort_rows")) > 0).alias("in_cohort"),
+                  F.max(F.col("label") != "organic").alias("voucher_label")))
+    counted = F.col("order_key").isNotNull()
+    out = (first
+           .groupBy(*keys, "is_line", F.col("label_key").alias("label"))
+           .agg(F.sum(F.when(line, counted.cast("long")).otherwise(F.col("label_orders")))
+                 .alias("orders"),
+                F.sum("rows").alias("rows"),
+                F.sum("units").alias("units"),
+                F.coalesce(F.sum("disc_rows"), F.lit(0).cast(MONEY)).alias("disc_rows"),
+                F.coalesce(F.sum("disc_once"), F.lit(0).cast(MONEY)).alias("disc_once"),
+                F.sum("cohort_rows").alias("cohort_rows"),
+                F.coalesce(F.sum("cohort_units"), F.lit(0.0)).alias("cohort_units"),
+                F.count_if(line & counted & F.col("in_cohort")).alias("cohort_orders"),
+                F.count_if(line & counted & F.col("in_cohort") & F.col("voucher_label"))
+                 .alias("overlap_orders")))
+    return out.select(*keys, "label", "is_line", "orders", "rows", "units", "disc_rows",
+                      "disc_once", "cohort_rows", "cohort_units", "cohort_orders",
+                      "overlap_orders")
+
+
+def label_totals(m: DataFrame) -> DataFrame:
+    """The per-label rows of ``measures``."""
+    return m.where(~F.col("is_line")).drop("is_line", "cohort_orders", "overlap_orders")
+
+
+def line_totals(m: DataFrame) -> DataFrame:
+    """The per-line rows of ``measures``."""
+    return m.where(F.col("is_line")).drop("is_line", "label")
+
+
+def block_measures(m: DataFrame, keys: Sequence[str] = ("vertical", "period")) -> DataFrame:
+    """Fold ``measures`` into one row per block (keys): a label -> stats map and line totals.
+
+    The map holds at most one entry per attribution label, so a block row stays
+    small however many orders it covers.
+    """
+    keys = list(keys)
+    stats = F.struct("orders", "units", "disc_rows", "disc_once")
+    line = F.col("is_line")
+    return m.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(~line, F.struct(F.col("label"), stats))))
+         .alias("labels"),
+        F.max(F.when(line, F.col("orders"))).alias("line_orders"),
+        F.max(F.when(line, F.col("units"))).alias("line_units"),
+        F.max(F.when(line, F.col("cohort_orders"))).alias("cohort_orders"),
+        F.max(F.when(line, F.col("cohort_units"))).alias("line_cohort_units"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from chanlens.functions.ratios import safe_ratio
 from chanlens.operators.joins import join_keys
-from chanlens.operators.measures import MONEY, label_totals, line_totals, order_label_grain
+from chanlens.operators.measures import MONEY, block_measures, measures
 from chanlens.profiles import (
     BRAND_LABEL, BRAND_LAYOUT, BRAND_PRODUCT, BRAND_SPEND_CHANNELS, CHANNEL_LABEL, PROFILES,
     REPORT_ORDER, ZERO_ORDER_CHANNELS, Period,
@@ -99,17 +99,11 @@ def assemble_report(
     panel = panel.select(F.col("vertical").alias("key"), "period", "panel_orders")
     spend = spend.select("product", "period", "channel", F.col("cost").alias("spend"))
     if attributed is not None:
-        orders = order_label_grain(attributed)
-        per_label = _spread_periods(label_totals(orders), periods).withColumnRenamed(
-            "vertical", "key")
-        per_line = _spread_periods(line_totals(orders), periods).select(
-            F.col("vertical").alias("key"), "period",
-            F.col("orders").alias("line_orders"), F.col("units").alias("line_units"),
-            "cohort_orders", F.col("cohort_units").alias("line_cohort_units"))
-        df = join_keys(layout, per_label.select("key", "period", "label", "orders", "units",
-                                                "disc_rows", "disc_once"),
-                       ["key", "period", "label"])
-        df = join_keys(df, per_line, ["key", "period"])
+        blocks = _spread_periods(block_measures(measures(attributed)), periods)
+        df = join_keys(layout, blocks.withColumnRenamed("vertical", "key"), ["key", "period"])
+        stats = F.when(F.col("label").isNotNull(),
+                       F.try_element_at(F.col("labels"), F.col("label")))
+        df = df.withColumns({c: stats[c] for c in ("orders", "units", "disc_rows", "disc_once")})
     else:
         # Spend-only blocks (brand): no sales measures.
         df = layout.withColumns({

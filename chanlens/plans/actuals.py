@@ -25,7 +25,7 @@ from chanlens.profiles import (
 )
 from chanlens.sources.exports import read_exports
 from chanlens.sources.ledger import read_ledger, typed_ledger
-from chanlens.sources.lookups import read_channel_map, read_panel_orders
+from chanlens.sources.lookups import read_channel_map, read_panel_orders, table_rows
 from chanlens.sources.sinks import write_single_csv
 
 
@@ -44,7 +44,8 @@ def channel_report(
     attributed = (attributed_sales(spark, data_dir, periods, lines,
                                    extra_filters=extra_filters) if lines else None)
     typed = typed_ledger(read_ledger(spark, data_dir))
-    spend = spend_by_period(typed, read_channel_map(spark, data_dir), periods)
+    spend = spend_by_period(typed, read_channel_map(spark, data_dir), periods,
+                            table_rows(spark, data_dir, "channel_map"))
     panel = panel_by_period(read_panel_orders(spark, data_dir), periods)
     layout = layout_frame(spark, lines, include_brand, periods)
     return assemble_report(layout, attributed, spend, panel, periods)

@@ -17,8 +17,9 @@ from chanlens.sources.series import read_daily_units, series_group
 
 def _report_names(spark: SparkSession) -> DataFrame:
     """Conformed line key -> the line's name in the report (int_hotel -> Inthotel)."""
-    return bounded_broadcast(spark.createDataFrame(
-        [(p.name, p.label) for p in PROFILES.values()], "key string, vertical string"))
+    names = [(p.name, p.label) for p in PROFILES.values()]
+    return bounded_broadcast(spark.createDataFrame(names, "key string, vertical string"),
+                             len(names))
 
 
 def allocate(projections: DataFrame, report: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from chanlens.functions.text import phone_suffix
 from chanlens.operators.attribution import (
     ATTRIBUTED_COLUMNS, attributed_sales, voucher_prefix_lookup,
 )
-from chanlens.operators.measures import label_totals, line_totals, order_label_grain
+from chanlens.operators.measures import (
+    label_totals, line_totals, measures, order_grain, order_label_grain,
+)
 from chanlens.operators.spend import panel_by_period
 from chanlens.operators.topk import top_k_per_group
 from chanlens.profiles import (
@@ -24,7 +26,9 @@ from chanlens.profiles import (
 from chanlens.sources.exports import (
     CONFORMED_COLUMNS, read_export, read_exports, sales_rejects, write_conformed,
 )
-from chanlens.sources.lookups import bounded_broadcast, read_panel_orders, read_voucher_codes
+from chanlens.sources.lookups import (
+    bounded_broadcast, read_panel_orders, read_voucher_codes, table_rows,
+)
 from chanlens.sources.sinks import write_single_csv
 from chanlens.sources.tables import read_table
 
@@ -82,17 +86,13 @@ def flight_paid_search_cohort(spark: SparkSession, data_dir: str, start=DEFAULT_
 def channel_orders_units(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                          end=DEFAULT_END) -> DataFrame:
     """Distinct orders, rows and units per line and label, plus a recounted line total."""
-    orders = order_label_grain(attributed_sales(spark, data_dir, _window(start, end)),
-                               ["vertical"])
-    labels = label_totals(orders, ["vertical"]).select("vertical", "label", "orders", "rows",
-                                                       "units")
-    totals = line_totals(orders, ["vertical"]).select(
-        "vertical", F.lit("total").alias("label"), "orders", "rows", "units")
-    return labels.unionByName(totals)
+    m = measures(attributed_sales(spark, data_dir, _window(start, end)), ["vertical"])
+    return m.select("vertical", F.coalesce("label", F.lit("total")).alias("label"), "orders",
+                    "rows", "units")
 
 
-def _voucher_cost(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_label = label_totals(orders, keys)
+def _voucher_cost(attributed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    per_label = label_totals(measures(attributed, keys))
     once = F.col("vertical").isin([p.name for p in PROFILES.values() if p.voucher_once])
     factor = F.lit(1)
     for p in PROFILES.values():
@@ -105,46 +105,44 @@ def _voucher_cost(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
 def voucher_cost_by_channel(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                             end=DEFAULT_END) -> DataFrame:
     """Voucher cost per line and label: per row, or once per order for ticket exports."""
-    orders = order_label_grain(attributed_sales(spark, data_dir, _window(start, end)),
-                               ["vertical"])
-    return _voucher_cost(orders, ["vertical"]).select("vertical", "label", "voucher_cost",
-                                                      "orders")
+    attributed = attributed_sales(spark, data_dir, _window(start, end))
+    return _voucher_cost(attributed, ["vertical"]).select("vertical", "label", "voucher_cost",
+                                                          "orders")
 
 
 def daily_channel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, units and voucher cost per line and label over the whole span."""
     attributed = attributed_sales(spark, data_dir, None).where(F.col("day").isNotNull())
-    orders = order_label_grain(attributed, ["vertical", "day"])
-    return _voucher_cost(orders, ["vertical", "day"]).select(
+    return _voucher_cost(attributed, ["vertical", "day"]).select(
         "vertical", "day", "label", "orders", "units", "voucher_cost")
 
 
 def order_label_conflicts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                           end=DEFAULT_END) -> DataFrame:
     """Orders whose rows carry two or more labels, which the report counts in several rows."""
-    orders = order_label_grain(attributed_sales(spark, data_dir, _window(start, end)),
-                               ["vertical"])
-    per_order = (orders.where(F.col("order_id").isNotNull())
-                 .groupBy("vertical", "order_id")
-                 .agg(F.sort_array(F.collect_set("label")).alias("labels"),
-                      F.sum("rows").alias("rows")))
-    return per_order.where(F.size("labels") >= 2)
+    orders = order_grain(attributed_sales(spark, data_dir, _window(start, end)), ["vertical"])
+    conflicts = orders.where(F.col("order_id").isNotNull() & (F.size("entries") >= 2))
+    return conflicts.select(
+        "vertical", "order_id",
+        F.array_sort(F.transform("entries", lambda e: e["label"])).alias("labels"),
+        F.aggregate("entries", F.lit(0).cast("long"), lambda acc, e: acc + e["rows"])
+         .alias("rows"))
 
 
 def paid_search_units(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                       end=DEFAULT_END) -> DataFrame:
     """Panel conversions per line scaled by the cohort or overall basket size."""
     periods = _window(start, end)
-    orders = order_label_grain(attributed_sales(spark, data_dir, periods), ["vertical"])
-    totals = line_totals(orders, ["vertical"])
+    totals = line_totals(measures(attributed_sales(spark, data_dir, periods), ["vertical"]))
     cohort_lines = [p.name for p in PROFILES.values() if p.cohort is not None]
     basket = F.when(F.col("vertical").isin(cohort_lines),
                     F.try_divide(F.col("cohort_units"), F.col("cohort_orders").cast("double"))
                     ).otherwise(F.try_divide(F.col("units"), F.col("orders").cast("double")))
     baskets = totals.select("vertical", basket.alias("basket"))
     panel = panel_by_period(read_panel_orders(spark, data_dir), periods).drop("period")
-    lines = bounded_broadcast(spark.createDataFrame(
-        [(p.name, p.label) for p in PROFILES.values()], "key string, label string"))
+    names = [(p.name, p.label) for p in PROFILES.values()]
+    lines = bounded_broadcast(spark.createDataFrame(names, "key string, label string"),
+                              len(names))
     out = (lines.join(panel, lines["key"] == panel["vertical"], "left").drop("vertical")
            .join(baskets, F.col("key") == baskets["vertical"], "left"))
     return out.select(
@@ -172,9 +170,8 @@ def paid_voucher_overlap(spark: SparkSession, data_dir: str, start=DEFAULT_START
                          end=DEFAULT_END) -> DataFrame:
     """Paid-search orders that also carry a voucher label, per hotel and flight."""
     lines = [p.name for p in PROFILES.values() if p.cohort is not None]
-    orders = order_label_grain(attributed_sales(spark, data_dir, _window(start, end), lines),
-                               ["vertical"])
-    return line_totals(orders, ["vertical"]).select(
+    attributed = attributed_sales(spark, data_dir, _window(start, end), lines)
+    return line_totals(measures(attributed, ["vertical"])).select(
         "vertical", "cohort_orders", "overlap_orders",
         F.try_divide(F.col("overlap_orders").cast("double"),
                      F.col("cohort_orders").cast("double")).alias("overlap_share"))
@@ -259,7 +256,8 @@ def train_voucher_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct train voucher code with its dictionary tag and ticket count."""
     codes = (read_export(spark, data_dir, "train").where(F.col("code").isNotNull())
              .groupBy("code").agg(F.count(F.lit(1)).alias("tickets")))
-    lookup = bounded_broadcast(voucher_prefix_table(spark, data_dir))
+    lookup = bounded_broadcast(voucher_prefix_table(spark, data_dir),
+                               table_rows(spark, data_dir, "voucher_codes"))
     tagged = codes.join(lookup, F.substring(codes["code"], 1, 5) == lookup["prefix"], "left")
     return tagged.select("code", F.col("category").alias("tag"), "tickets")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlens.sources.tables import read_table
+from chanlens.sources.tables import read_table, table_path
 
 S = T.StringType()
 
@@ -45,12 +45,29 @@ def read_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "vertical", "channel", "month", "budget", "orders", "units")
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# Row counts of lookup tables already counted in this process, by path.
+_ROW_COUNTS: dict[str, int] = {}
+
+
+def table_rows(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Row count of a lookup table (Parquet footers), counted once per process."""
+    path = table_path(data_dir, name)
+    if path not in _ROW_COUNTS:
+        _ROW_COUNTS[path] = read_table(spark, data_dir, name).count()
+    return _ROW_COUNTS[path]
+
+
+def bounded_broadcast(df: DataFrame, rows_bound: int | None = None,
+                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving the lookup holds at most ``limit`` rows.
 
-    The check reads at most ``limit + 1`` rows.  A larger lookup is returned
-    unhinted, so Spark plans a shuffle join (with AQE's skew handling) instead.
+    ``rows_bound`` is a known upper bound on the rows (for instance the row count
+    of the table the lookup is derived from); without it the check reads at most
+    ``limit + 1`` rows.  A larger lookup is returned unhinted, so Spark plans a
+    shuffle join (with AQE's skew handling) instead.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if rows_bound is None:
+        rows_bound = df.limit(limit + 1).count()
+    if rows_bound <= limit:
         return F.broadcast(df)
     return df

@@ -29,10 +29,25 @@ def check_schema(df: DataFrame, expected: dict[str, T.DataType], table: str) ->
     return df
 
 
+# Schemas already read from a table's footers in this process, by path.  Reading
+# them costs a small Spark job per table, which every job would otherwise repeat.
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                expected: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Read one table of a data folder; with ``expected``, check its schema first."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a data folder; with ``expected``, check its schema first.
+
+    The schema found on the first read of a path is reused for later reads of
+    the same path in this process.
+    """
+    path = table_path(data_dir, name)
+    schema = _SCHEMAS.get(path)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+    else:
+        df = spark.read.schema(schema).parquet(path)
     if expected:
         check_schema(df, expected, name)
     return df

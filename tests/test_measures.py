@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from chanlens.operators.measures import label_totals, line_totals, order_label_grain
+from chanlens.operators.measures import block_measures, label_totals, line_totals, measures
 
 SCHEMA = "vertical string, label string, order_id string, discount double, units double, " \
          "in_cohort boolean"
@@ -16,8 +16,8 @@ TICKETS = [
 
 
 def test_ticket_grain_costs_and_units(spark):
-    orders = order_label_grain(spark.createDataFrame(TICKETS, SCHEMA), ["vertical"])
-    row = label_totals(orders, ["vertical"]).first()
+    m = measures(spark.createDataFrame(TICKETS, SCHEMA), ["vertical"])
+    row = label_totals(m).first()
     assert float(row["disc_once"]) == 180.0       # once per order
     assert float(row["disc_rows"]) == 360.0       # once per row
     assert row["orders"] == 2 and row["rows"] == 4 and row["units"] == 4.5
@@ -29,18 +29,18 @@ def test_two_amounts_in_one_order_both_count_once(spark):
             ("int_flight", "crm", "A", 30.0, 1.0, False), ("int_flight", "crm", "A", None, 1.0,
                                                            False),
             ("int_flight", "crm", None, 5.0, 1.0, False)]
-    orders = order_label_grain(spark.createDataFrame(rows, SCHEMA), ["vertical"])
-    row = label_totals(orders, ["vertical"]).first()
+    m = measures(spark.createDataFrame(rows, SCHEMA), ["vertical"])
+    row = label_totals(m).first()
     assert float(row["disc_once"]) == 45.0 and row["orders"] == 1 and row["rows"] == 5
 
 
 def test_line_total_recounts_orders_across_labels(spark):
     rows = [("bus", "crm", "A", None, 1.0, True), ("bus", "loyalty", "A", None, 2.0, False),
             ("bus", "organic", "B", None, 1.0, True), ("bus", "organic", None, None, 4.0, False)]
-    orders = order_label_grain(spark.createDataFrame(rows, SCHEMA), ["vertical"])
-    labels = {r["label"]: r["orders"] for r in label_totals(orders, ["vertical"]).collect()}
+    m = measures(spark.createDataFrame(rows, SCHEMA), ["vertical"])
+    labels = {r["label"]: r["orders"] for r in label_totals(m).collect()}
     assert labels == {"crm": 1, "loyalty": 1, "organic": 1}
-    total = line_totals(orders, ["vertical"]).first()
+    total = line_totals(m).first()
     assert (total["orders"], total["rows"], total["units"]) == (2, 4, 8.0)
     assert (total["cohort_orders"], total["overlap_orders"], total["cohort_units"]) == (2, 1, 2.0)
 
@@ -54,9 +54,16 @@ def test_results_do_not_depend_on_partitioning(spark):
         ((F.col("id") % 5) * 10.0).alias("discount"), F.lit(1.0).alias("units"),
         (F.col("id") % 7 == 0).alias("in_cohort"))
 
-    def measures(df):
-        orders = order_label_grain(df, ["vertical"])
-        return (sorted(tuple(r) for r in label_totals(orders, ["vertical"]).collect()),
-                tuple(line_totals(orders, ["vertical"]).first()))
+    def summary(df):
+        m = measures(df, ["vertical"])
+        return (sorted(tuple(r) for r in label_totals(m).collect()),
+                tuple(line_totals(m).first()))
 
-    assert measures(base.repartition(1)) == measures(base.repartition(13, "discount"))
+    assert summary(base.repartition(1)) == summary(base.repartition(13, "discount"))
+
+
+def test_block_row_folds_labels_into_a_map(spark):
+    m = measures(spark.createDataFrame(TICKETS, SCHEMA), ["vertical"])
+    block = block_measures(m, ["vertical"]).first()
+    assert block["line_orders"] == 2 and block["line_units"] == 4.5
+    assert block["labels"]["crm"]["orders"] == 2
