@@ -85,6 +85,11 @@ def _typed_null(name: str) -> Column:
     return F.lit(None).cast(_TYPES[name])
 
 
+def _no_nan(c: Column) -> Column:
+    """Exports write missing numbers as NaN or null; both become null."""
+    return F.nanvl(c, F.lit(None).cast("double"))
+
+
 def conform_export(df: DataFrame, vertical: str) -> DataFrame:
     """Rename one export's columns to the conformed names and derive day and units."""
     check_schema(df, EXPORT_SCHEMAS[vertical], PROFILES[vertical].table)
@@ -111,8 +116,8 @@ def conform_export(df: DataFrame, vertical: str) -> DataFrame:
         day.alias("day"),
         pick("tag").alias("tag"),
         F.lower(F.col(src["code"])).alias("code"),
-        pick("discount").alias("discount"),
-        units.cast("double").alias("units"),
+        _no_nan(pick("discount")).alias("discount"),
+        _no_nan(units.cast("double")).alias("units"),
         pick("utm").alias("utm"),
         pick("sales_channel").alias("sales_channel"),
         pick("status").alias("status"),
