@@ -129,34 +129,51 @@ def attribute(df: DataFrame, profile: VerticalProfile) -> DataFrame:
                            "in_cohort": cohort_expr(profile)})
 
 
-def attributed_sales(
-    spark: SparkSession,
-    data_dir: str,
+def attribute_lines(
+    conformed: dict[str, DataFrame],
     periods: Sequence[Period] | None,
-    verticals: Iterable[str] = VERTICALS,
+    voucher_lookup: DataFrame | None = None,
+    lookup_rows: int | None = None,
     apply_allow_list: bool = True,
     extra_filters: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Kept and labelled sale rows of the requested lines, with a ``period`` column.
+    """Keep and label the conformed rows of each line (batch or streaming frames alike).
 
-    ``periods=None`` opens the window to the whole span.
+    ``conformed`` maps a line name to its conformed rows; ``voucher_lookup`` (one
+    category per code prefix) tags train rows.  Returns the union with ``period``.
     """
     frames = []
-    lookup = None
-    for name in verticals:
+    for name, df in conformed.items():
         profile = PROFILES[name]
-        df = read_export(spark, data_dir, name)
         df = df.where(row_filter(profile, apply_allow_list))
         if extra_filters and name in extra_filters:
             df = df.where(extra_filters[name])
         df = with_period(df, profile, periods)
         if name == "train":
-            if lookup is None:
-                lookup = voucher_prefix_lookup(read_voucher_codes(spark, data_dir))
-            df = tag_by_prefix(df, lookup,
-                               lookup_rows=table_rows(spark, data_dir, "voucher_codes"))
+            df = tag_by_prefix(df, voucher_lookup, lookup_rows=lookup_rows)
         frames.append(attribute(df, profile))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def attributed_sales(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[Period] | None,
+    verticals: Iterable[str] = VERTICALS,
+    apply_allow_list: bool = True,
+    extra_filters: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Kept and labelled sale rows of the requested lines, with a ``period`` column.
+
+    ``periods=None`` opens the window to the whole span.
+    """
+    verticals = list(verticals)
+    conformed = {name: read_export(spark, data_dir, name) for name in verticals}
+    lookup = rows = None
+    if "train" in conformed:
+        lookup = voucher_prefix_lookup(read_voucher_codes(spark, data_dir))
+        rows = table_rows(spark, data_dir, "voucher_codes")
+    return attribute_lines(conformed, periods, lookup, rows, apply_allow_list, extra_filters)

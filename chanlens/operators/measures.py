@@ -19,25 +19,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chanlens.profiles import PROFILES
+
 MONEY = "decimal(20,2)"
 
 LABEL_STATS = ("rows", "units", "disc_rows", "disc_once", "cohort_rows", "cohort_units")
 
 
-def order_label_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period"),
-                      ) -> DataFrame:
-    """One row per (keys, order_id, label) with rows, units and both voucher costs."""
-    keys = list(keys)
-    amounts = (attributed
-               .groupBy(*keys, "order_id", "label",
-                        F.col("discount").cast(MONEY).alias("amount"))
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.sum("units").alias("units"),
-                    F.count_if("in_cohort").alias("cohort_rows"),
-                    F.sum(F.when(F.col("in_cohort"), F.col("units"))).alias("cohort_units")))
+def amount_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period")
+                 ) -> DataFrame:
+    """Step 1: one row per (keys, order_id, label, amount) with rows, units and cohort sums.
+
+    Partial results of this step (for instance one per streaming batch) can be
+    stacked and merged again with ``merge_amounts``.
+    """
+    return (attributed
+            .groupBy(*keys, "order_id", "label",
+                     F.col("discount").cast(MONEY).alias("amount"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("units").alias("units"),
+                 F.count_if("in_cohort").alias("cohort_rows"),
+                 F.sum(F.when(F.col("in_cohort"), F.col("units"))).alias("cohort_units")))
+
+
+def merge_amounts(amounts: DataFrame, keys: Sequence[str] = ("vertical", "period")
+                  ) -> DataFrame:
+    """Merge stacked step-1 partials so each (keys, order_id, label, amount) is one row."""
+    return (amounts.groupBy(*keys, "order_id", "label", "amount")
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "units", "cohort_rows", "cohort_units")]))
+
+
+def order_label_from_amounts(amounts: DataFrame, keys: Sequence[str] = ("vertical", "period")
+                             ) -> DataFrame:
+    """Step 2: one row per (keys, order_id, label); each distinct amount counts once."""
     return (amounts
             .groupBy(*keys, "order_id", "label")
             .agg(F.sum("rows").alias("rows"),
@@ -48,6 +65,12 @@ def order_label_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical",
                  F.sum("cohort_units").alias("cohort_units")))
 
 
+def order_label_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period"),
+                      ) -> DataFrame:
+    """One row per (keys, order_id, label) with rows, units and both voucher costs."""
+    return order_label_from_amounts(amount_grain(attributed, keys), keys)
+
+
 def order_grain(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period")
                 ) -> DataFrame:
     """One row per (keys, order_id): its label entries, paid-search and voucher flags."""
@@ -73,8 +96,13 @@ def measures(attributed: DataFrame, keys: Sequence[str] = ("vertical", "period")
     and once keyed by its order (line rows), so both levels come out of the same
     two hash aggregates and the facts are aggregated once.
     """
+    return measures_from_order_labels(order_label_grain(attributed, keys), keys)
+
+
+def measures_from_order_labels(per_label: DataFrame,
+                               keys: Sequence[str] = ("vertical", "period")) -> DataFrame:
+    """``measures`` from the (keys, order_id, label) grain."""
     keys = list(keys)
-    per_label = order_label_grain(attributed, keys)
     doubled = per_label.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_line"))
     line = F.col("is_line")
     has_order = F.col("order_id").isNotNull()
@@ -131,3 +159,14 @@ def block_measures(m: DataFrame, keys: Sequence[str] = ("vertical", "period")) -
         F.max(F.when(line, F.col("units"))).alias("line_units"),
         F.max(F.when(line, F.col("cohort_orders"))).alias("cohort_orders"),
         F.max(F.when(line, F.col("cohort_units"))).alias("line_cohort_units"))
+
+
+def voucher_cost(vertical: Column | str = "vertical") -> Column:
+    """Each line's voucher cost from label totals: per row or once per order, times its factor."""
+    vertical = F.col(vertical) if isinstance(vertical, str) else vertical
+    once = vertical.isin([p.name for p in PROFILES.values() if p.voucher_once])
+    factor = F.lit(1)
+    for p in PROFILES.values():
+        if p.discount_factor != 1:
+            factor = F.when(vertical == p.name, F.lit(p.discount_factor)).otherwise(factor)
+    return (F.when(once, F.col("disc_once")).otherwise(F.col("disc_rows")) * factor).cast("double")

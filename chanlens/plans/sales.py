@@ -16,7 +16,7 @@ from chanlens.operators.attribution import (
     ATTRIBUTED_COLUMNS, attributed_sales, voucher_prefix_lookup,
 )
 from chanlens.operators.measures import (
-    label_totals, line_totals, measures, order_grain, order_label_grain,
+    label_totals, line_totals, measures, order_grain, order_label_grain, voucher_cost,
 )
 from chanlens.operators.spend import panel_by_period
 from chanlens.operators.topk import top_k_per_group
@@ -92,14 +92,7 @@ def channel_orders_units(spark: SparkSession, data_dir: str, start=DEFAULT_START
 
 
 def _voucher_cost(attributed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_label = label_totals(measures(attributed, keys))
-    once = F.col("vertical").isin([p.name for p in PROFILES.values() if p.voucher_once])
-    factor = F.lit(1)
-    for p in PROFILES.values():
-        if p.discount_factor != 1:
-            factor = F.when(F.col("vertical") == p.name, F.lit(p.discount_factor)).otherwise(factor)
-    cost = F.when(once, F.col("disc_once")).otherwise(F.col("disc_rows")) * factor
-    return per_label.withColumn("voucher_cost", cost.cast("double"))
+    return label_totals(measures(attributed, keys)).withColumn("voucher_cost", voucher_cost())
 
 
 def voucher_cost_by_channel(spark: SparkSession, data_dir: str, start=DEFAULT_START,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlens.functions.text import local_time, text_day
+from chanlens.sources.sinks import clustered
 from chanlens.profiles import PROFILES, VERTICALS
 from chanlens.sources.tables import check_schema, read_table
 
@@ -158,12 +159,12 @@ def write_conformed(conformed: DataFrame, path: str, rejects_path: str | None =
     """Write the conformed table partitioned by vertical and day.
 
     Rows without a readable day cannot be placed in a day partition; they go to
-    ``rejects_path`` (when given) with the reason.  Rows are sorted within each
-    task by the partition columns, so a task keeps one file open at a time.
+    ``rejects_path`` (when given) with the reason.  Rows are clustered by their
+    partition first, so each (vertical, day) gets a few files.
     """
     dated = conformed.where(F.col("day").isNotNull())
-    (dated.sortWithinPartitions("vertical", "day")
-     .write.mode("overwrite")
+    (clustered(dated, ["vertical", "day"])
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("vertical", "day")
      .parquet(path))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chanlens.sources.sinks import clustered
 from chanlens.sources.tables import read_table
 
 SERIES_SCHEMA = {"series": T.StringType(), "day": T.DateType(), "units": T.DoubleType()}
@@ -23,6 +24,7 @@ def series_group(col="series") -> F.Column:
 
 def write_series(loaded: DataFrame, path: str) -> None:
     """Write loaded series partitioned by series group, sorted by series and day per task."""
-    (loaded.withColumn("series_group", series_group())
-     .sortWithinPartitions("series_group", "series", "day")
-     .write.mode("overwrite").partitionBy("series_group").parquet(path))
+    grouped = clustered(loaded.withColumn("series_group", series_group()), ["series_group"])
+    (grouped.sortWithinPartitions("series_group", "series", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("series_group").parquet(path))

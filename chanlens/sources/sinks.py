@@ -17,10 +17,21 @@ def write_single_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Uses Spark's ``rebalance`` hint: rows of a partition meet in the same task,
+    so each output partition gets a few files rather than one per task, and
+    adaptive execution splits a hot partition over several tasks and merges
+    small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
-    """Write a Parquet table; with ``partition_by`` rows are sorted per task first."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    """Write a Parquet table; a partitioned table is clustered by its partitions first."""
+    writer_df = clustered(df, partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
