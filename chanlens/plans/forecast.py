@@ -4,6 +4,8 @@ from the sales exports.  ``start`` opens the period whose total is projected;
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from chanlens.operators import timeseries as ts
 from chanlens.plans.sales import bookings_daily_units
 from chanlens.profiles import as_date
+from chanlens.session import checkpoint_root
 from chanlens.sources.series import read_daily_units, write_series
 from chanlens.sources.sinks import write_table
 
@@ -100,13 +103,15 @@ def forecast_many_series(spark: SparkSession, data_dir: str, start=DEFAULT_PERIO
                          h: int = DEFAULT_HORIZON, output_dir: str | None = None) -> DataFrame:
     """Fit every series once and write the summary and the timeline together.
 
-    With ``output_dir`` the fits are written once (cutting the lineage), and
-    ``summary`` and ``timeline`` tables are derived from them; a rerun with the
-    same parameters replaces both.  Without it the summary is returned lazily.
+    The fits are written once (cutting the lineage), then the ``summary`` and
+    ``timeline`` tables are derived from them; a rerun with the same parameters
+    replaces both.  ``output_dir`` defaults to a folder under the checkpoint root
+    named after the data folder and the parameters.  Returns the summary.
     """
     loaded = _loaded(spark, data_dir)
     if not output_dir:
-        return ts.forecast_summary(loaded, as_date(start), h)
+        tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{start}|{h}".encode()).hexdigest()[:12]
+        output_dir = f"{checkpoint_root(spark)}/chanlens-forecasts/{tag}"
     base = output_dir.rstrip("/")
     write_table(ts.arima_drift_fit(loaded), f"{base}/fits")
     fits = spark.read.parquet(f"{base}/fits")

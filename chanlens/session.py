@@ -40,15 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Jobs that cut lineage or keep streaming state write beneath this folder.
-    It comes from ``spark.checkpoint.dir``; a deployment must set it to a
-    shared file system path.
+    It comes from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    when neither is set, a folder inside the session's warehouse directory - the
+    storage Spark itself uses for managed tables - is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before "
-            "running jobs that write state or cut lineage"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_chanlens_state"
     return root.rstrip("/")
