@@ -110,6 +110,38 @@ def daily_channel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "vertical", "day", "label", "orders", "units", "voucher_cost")
 
 
+def daily_cohort_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-search cohort basket per line and day, and the panel orders it scales.
+
+    For each line with a paid-search cohort: distinct orders and units of all
+    kept rows and of the cohort, both baskets (units per order), the ad panel's
+    conversions that day and the paid-search units they imply at the cohort
+    basket.  Shows how the scaling factor the monthly report applies moves
+    within a month.  Days with sales but no panel row, or panel conversions but
+    no sales, are kept (full outer join on line and day).
+    """
+    lines = [p.name for p in PROFILES.values() if p.cohort is not None]
+    attributed = (attributed_sales(spark, data_dir, None, lines)
+                  .where(F.col("day").isNotNull()))
+    totals = line_totals(measures(attributed, ["vertical", "day"])).select(
+        "vertical", "day", "orders", "units", "cohort_orders", "cohort_units")
+    panel = (read_panel_orders(spark, data_dir)
+             .where(F.col("vertical").isin(lines) & F.col("day").isNotNull())
+             .groupBy("vertical", "day").agg(F.sum("conversions").alias("panel_orders")))
+    joined = totals.join(panel, ["vertical", "day"], "full")
+    cohort_basket = F.try_divide(F.col("cohort_units"), F.col("cohort_orders").cast("double"))
+    return joined.select(
+        "vertical", "day",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("units", F.lit(0.0)).alias("units"),
+        F.try_divide(F.col("units"), F.col("orders").cast("double")).alias("basket"),
+        F.coalesce("cohort_orders", F.lit(0)).cast("long").alias("cohort_orders"),
+        F.coalesce("cohort_units", F.lit(0.0)).alias("cohort_units"),
+        cohort_basket.alias("cohort_basket"),
+        F.coalesce("panel_orders", F.lit(0)).cast("long").alias("panel_orders"),
+        (F.coalesce("panel_orders", F.lit(0)) * cohort_basket).alias("paid_search_units"))
+
+
 def order_label_conflicts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                           end=DEFAULT_END) -> DataFrame:
     """Orders whose rows carry two or more labels, which the report counts in several rows."""
