@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlens.functions.text import code_prefix, code_starts, is_paid_search, tag_has
+from chanlens.functions.text import ascii_lower, code_prefix, code_starts, is_paid_search
 from chanlens.profiles import PROFILES, VERTICALS, Period, VerticalProfile
 from chanlens.sources.exports import read_export
 from chanlens.sources.lookups import bounded_broadcast, read_voucher_codes, table_rows
@@ -22,12 +22,21 @@ ATTRIBUTED_COLUMNS = ("vertical", "order_id", "sold_at", "day", "tag", "code", "
                       "units", "label")
 
 
-def rule_condition(kind: str, arg: str | None) -> Column:
-    """The test behind one attribution rule kind (see ``chanlens.profiles``)."""
+def _has(tag_lc: Column, word: str) -> Column:
+    return F.coalesce(tag_lc.contains(word.lower()), F.lit(False))
+
+
+def rule_condition(kind: str, arg: str | None, tag_lc: Column | None = None) -> Column:
+    """The test behind one attribution rule kind (see ``chanlens.profiles``).
+
+    ``tag_lc`` is the tag already lower-cased (A-Z only); it defaults to
+    lower-casing ``tag`` here.
+    """
+    tag_lc = ascii_lower("tag") if tag_lc is None else tag_lc
     if kind == "tag":
-        return tag_has("tag", arg)
+        return _has(tag_lc, arg)
     if kind == "tag_paid":
-        return tag_has("tag", arg) & is_paid_search("utm")
+        return _has(tag_lc, arg) & is_paid_search("utm")
     if kind == "no_code":
         return F.col("code").isNull()
     if kind == "zero_discount":
@@ -37,21 +46,23 @@ def rule_condition(kind: str, arg: str | None) -> Column:
     raise ValueError(f"unknown rule kind {kind!r}")
 
 
-def label_expr(rules: Sequence[tuple]) -> Column:
+def label_expr(rules: Sequence[tuple], tag_lc: Column | None = None) -> Column:
     """Ordered rules as one CASE: first match wins; then other_voucher if a code, else organic."""
+    tag_lc = ascii_lower("tag") if tag_lc is None else tag_lc
     expr = None
     for kind, arg, label in rules:
-        cond = rule_condition(kind, arg)
+        cond = rule_condition(kind, arg, tag_lc)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     fallback = F.when(F.col("code").isNotNull(), "other_voucher").otherwise("organic")
     return fallback if expr is None else expr.otherwise(fallback)
 
 
-def cohort_expr(profile: VerticalProfile) -> Column:
+def cohort_expr(profile: VerticalProfile, tag_lc: Column | None = None) -> Column:
     """Paid-search cohort membership of a row, independent of its label."""
     paid = is_paid_search("utm")
     if profile.cohort == "hotel":
-        guarantee_only = tag_has("tag", "guarantee") & ~tag_has("tag", "affiliate-guarantee")
+        tag_lc = ascii_lower("tag") if tag_lc is None else tag_lc
+        guarantee_only = _has(tag_lc, "guarantee") & ~_has(tag_lc, "affiliate-guarantee")
         return paid & (F.col("code").isNull() | guarantee_only)
     if profile.cohort == "paid":
         return paid
@@ -124,9 +135,16 @@ def tag_by_prefix(sales: DataFrame, lookup: DataFrame, n: int = 5,
 
 
 def attribute(df: DataFrame, profile: VerticalProfile) -> DataFrame:
-    """Add ``label`` and the paid-search ``in_cohort`` flag to conformed rows of one line."""
-    return df.withColumns({"label": label_expr(profile.rules),
-                           "in_cohort": cohort_expr(profile)})
+    """Add ``label`` and the paid-search ``in_cohort`` flag to conformed rows of one line.
+
+    The tag is lower-cased once per row in its own projection, and every rule
+    tests that column, so the rule chain does not repeat the conversion.
+    """
+    tag_lc = F.col("_tag_lc")
+    return (df.withColumn("_tag_lc", ascii_lower("tag"))
+            .withColumns({"label": label_expr(profile.rules, tag_lc),
+                          "in_cohort": cohort_expr(profile, tag_lc)})
+            .drop("_tag_lc"))
 
 
 def attribute_lines(
