@@ -36,17 +36,17 @@ def first_seen(history: DataFrame) -> DataFrame:
 
 
 def new_customer_orders(window_rows: DataFrame, seen: DataFrame, start) -> DataFrame:
-    """One row per (line, label, order) of the window with its customer and new-customer flag.
+    """One row per (line, label, order, customer) of the window with its new-customer flag.
 
-    The window rows are first reduced to order grain (so the join carries one
-    row per order and label, not one per ticket) and then joined to the first
-    day of their customer; a customer is new when that day is not before
-    ``start``.  The flight export's own flag wins where it is filled.
+    The window rows are first reduced to that grain in a hash aggregate (so the
+    join carries one row per order, not one per ticket) and then joined to the
+    first day of their customer; a customer is new when that day is not before
+    ``start``.  The flight export's own flag wins where it is filled.  An order
+    whose rows carry two phone numbers keeps a row for each.
     """
     orders = (window_rows.where(F.col("order_id").isNotNull())
-              .groupBy("vertical", "label", "order_id")
-              .agg(F.max("customer").alias("customer"),
-                   F.max(F.col("new_user").cast("int")).alias("flagged")))
+              .groupBy("vertical", "label", "order_id", "customer")
+              .agg(F.max(F.col("new_user").cast("int")).alias("flagged")))
     joined = orders.join(seen, ["vertical", "customer"], "left")
     by_history = F.when(F.col("customer").isNotNull(),
                         F.col("first_day") >= F.lit(as_date(start)))
@@ -70,9 +70,11 @@ def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFA
     window_rows = windowed.withColumn("customer", customer_key())
     flagged = new_customer_orders(window_rows, first_seen(history), lo)
     counts = (flagged.groupBy("vertical", "label")
-              .agg(F.count(F.lit(1)).alias("orders"),
-                   F.count("is_new").alias("known_orders"),
-                   F.count_if("is_new").alias("new_orders"),
+              .agg(F.count_distinct("order_id").alias("orders"),
+                   F.count_distinct(F.when(F.col("is_new").isNotNull(), F.col("order_id")))
+                    .alias("known_orders"),
+                   F.count_distinct(F.when(F.col("is_new"), F.col("order_id")))
+                    .alias("new_orders"),
                    F.count_distinct(F.when(F.col("is_new"), F.col("customer")))
                     .alias("new_customers")))
     cost = (label_totals(measures(windowed, ["vertical"]))

@@ -42,7 +42,7 @@ def test_customer_key_joins_number_forms(spark):
 def test_new_customer_flags_match_brute_force(spark):
     history = spark.createDataFrame(HISTORY, ROWS_SCHEMA).withColumn("customer", customer_key())
     window = history.where(F.col("day") >= F.lit(date(2023, 7, 1)))
-    got = {(r["vertical"], r["label"], r["order_id"]): r["is_new"]
+    got = {(r["vertical"], r["label"], r["order_id"], r["customer"]): r["is_new"]
            for r in new_customer_orders(window, first_seen(history), date(2023, 7, 1)).collect()}
 
     pdf = history.toPandas()
@@ -57,10 +57,13 @@ def test_new_customer_flags_match_brute_force(spark):
             flag = None
         else:
             flag = bool(first[(r["vertical"], r["customer"])] >= date(2023, 7, 1))
-        expected[(r["vertical"], r["label"], r["order_id"])] = flag
+        customer = None if pd.isna(r["customer"]) else r["customer"]
+        expected[(r["vertical"], r["label"], r["order_id"], customer)] = flag
     assert got == expected
-    assert got[("hotel", "crm", "H1")] is False and got[("hotel", "crm", "H2")] is True
-    assert got[("hotel", "organic", "H3")] is None and got[("flight", "crm", "F1")] is True
+    assert got[("hotel", "crm", "H1", "9120000001")] is False
+    assert got[("hotel", "crm", "H2", "9120000002")] is True
+    assert got[("hotel", "organic", "H3", None)] is None
+    assert got[("flight", "crm", "F1", "9120000003")] is True
 
 
 def test_new_customer_report_adds_up(spark, sf_small):
