@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from chanlens.functions.text import phone_suffix
 from chanlens.operators.attribution import attributed_sales
 from chanlens.operators.measures import label_totals, measures, voucher_cost
-from chanlens.profiles import DEFAULT_END, DEFAULT_START, as_date, single_period
+from chanlens.plans.actuals import channel_report
+from chanlens.profiles import (
+    CHANNEL_LABEL, DEFAULT_END, DEFAULT_START, PROFILES, as_date, single_period,
+)
+from chanlens.sources.lookups import bounded_broadcast
 
 
 def customer_key(phone: str = "phone") -> Column:
@@ -54,39 +58,94 @@ def new_customer_orders(window_rows: DataFrame, seen: DataFrame, start) -> DataF
     return joined.select("vertical", "label", "order_id", "customer", is_new.alias("is_new"))
 
 
-def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAULT_START,
-                                  end=DEFAULT_END) -> DataFrame:
-    """Voucher cost per new customer for each line and channel label in a window.
+def new_customer_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                        end=DEFAULT_END, line_totals: bool = False) -> DataFrame:
+    """Per line and label of the window: orders, known_orders, new_orders, new_customers.
 
-    The window keeps exactly the rows the channel report keeps.  Columns:
-    vertical, label, orders, known_orders (orders whose newness is known),
-    new_orders, new_customers (distinct phone numbers among new orders),
-    voucher_cost (as the report counts it) and cost_per_new_customer (null when
-    no new customer).  New counts are null where no order's newness is known.
+    New counts are null where no order's newness is known.  With
+    ``line_totals`` each line also gets a row labelled ``total`` that counts
+    every order and customer once over all labels (a rollup in the same
+    aggregate, not a sum of the label rows).
     """
     lo, hi = as_date(start), as_date(end)
     history = attributed_sales(spark, data_dir, None).withColumn("customer", customer_key())
-    windowed = attributed_sales(spark, data_dir, single_period(lo, hi))
-    window_rows = windowed.withColumn("customer", customer_key())
+    window_rows = (attributed_sales(spark, data_dir, single_period(lo, hi))
+                   .withColumn("customer", customer_key()))
     flagged = new_customer_orders(window_rows, first_seen(history), lo)
-    counts = (flagged.groupBy("vertical", "label")
+    grouped = (flagged.rollup("vertical", "label") if line_totals
+               else flagged.groupBy("vertical", "label"))
+    counts = (grouped
               .agg(F.count_distinct("order_id").alias("orders"),
                    F.count_distinct(F.when(F.col("is_new").isNotNull(), F.col("order_id")))
                     .alias("known_orders"),
                    F.count_distinct(F.when(F.col("is_new"), F.col("order_id")))
                     .alias("new_orders"),
                    F.count_distinct(F.when(F.col("is_new"), F.col("customer")))
-                    .alias("new_customers")))
+                    .alias("new_customers"),
+                   (F.grouping_id() if line_totals else F.lit(0)).alias("_level")))
+    counts = counts.where(F.col("_level") < 3)
+    known = F.col("known_orders") > 0
+    return counts.select(
+        "vertical", F.when(F.col("_level") == 1, F.lit("total")).otherwise(F.col("label"))
+                     .alias("label"),
+        F.col("orders").cast("long"),
+        F.col("known_orders").cast("long"),
+        F.when(known, F.col("new_orders")).cast("long").alias("new_orders"),
+        F.when(known, F.col("new_customers")).cast("long").alias("new_customers"))
+
+
+def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                                  end=DEFAULT_END) -> DataFrame:
+    """Voucher cost per new customer for each line and channel label in a window.
+
+    The window keeps exactly the rows the channel report keeps.  Columns:
+    vertical, label, orders, known_orders (orders whose newness is known),
+    new_orders (orders with a new customer), new_customers (distinct phone
+    numbers among new orders), voucher_cost (as the report counts it) and
+    cost_per_new_customer (null when no new customer).  New counts are null
+    where no order's newness is known.
+    """
+    lo, hi = as_date(start), as_date(end)
+    counts = new_customer_counts(spark, data_dir, lo, hi)
+    windowed = attributed_sales(spark, data_dir, single_period(lo, hi))
     cost = (label_totals(measures(windowed, ["vertical"]))
             .select("vertical", "label", voucher_cost().alias("voucher_cost")))
     out = counts.join(cost, ["vertical", "label"], "full")
-    known = F.col("known_orders") > 0
     return out.select(
         "vertical", "label",
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.coalesce("known_orders", F.lit(0)).cast("long").alias("known_orders"),
-        F.when(known, F.col("new_orders")).cast("long").alias("new_orders"),
-        F.when(known, F.col("new_customers")).cast("long").alias("new_customers"),
+        "new_orders", "new_customers",
         F.coalesce("voucher_cost", F.lit(0.0)).alias("voucher_cost"),
         F.try_divide(F.col("voucher_cost"), F.col("new_customers").cast("double"))
          .alias("cost_per_new_customer"))
+
+
+def report_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                                 end=DEFAULT_END) -> DataFrame:
+    """Each channel report row's budget per new customer of the label the row reads.
+
+    The report's budget already combines ledger spend and voucher cost the way
+    each channel is charged (affiliate: both; voucher channels: voucher cost;
+    the rest: spend).  Rows whose channel reads no attribution label (paid
+    search, SEO, offline and the like) or whose line has no phone numbers get
+    null new customers; the total row counts each new customer of the line once.  Columns: vertical, channel, budget, orders,
+    new_customers, cost_per_new_customer, in report order.
+    """
+    lo, hi = as_date(start), as_date(end)
+    report = channel_report(spark, data_dir, single_period(lo, hi), include_brand=False)
+    read = dict(CHANNEL_LABEL, total="total")
+    pairs = [(p.label, p.name, channel, label) for p in PROFILES.values()
+             for channel, label in read.items()]
+    labels = bounded_broadcast(
+        spark.createDataFrame(pairs, "vertical string, key string, channel string, "
+                                     "label string"), len(pairs))
+    counts = new_customer_counts(spark, data_dir, lo, hi, line_totals=True).select(
+        F.col("vertical").alias("key"), "label", "new_customers")
+    joined = (report.join(labels, ["vertical", "channel"], "left")
+              .join(counts, ["key", "label"], "left"))
+    return (joined.orderBy("vertical_pos", "channel_pos")
+            .select("vertical", "channel", "budget", "orders", "new_customers",
+                    F.try_divide(F.col("budget").cast("double"),
+                                 F.col("new_customers").cast("double"))
+                     .alias("cost_per_new_customer")))

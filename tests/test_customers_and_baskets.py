@@ -102,3 +102,28 @@ def test_daily_cohort_basket_matches_brute_force(spark, sf_small):
         if r["cohort_orders"] > 0:
             expected = p["conversions"] * r["cohort_units"] / r["cohort_orders"]
             assert abs(r["paid_search_units"] - expected) < 1e-6
+
+
+def test_report_cost_per_new_customer_rows_agree(spark, sf_small):
+    from chanlens.plans.customers import report_cost_per_new_customer
+    from chanlens.profiles import CHANNEL_LABEL, PROFILES
+
+    report = report_cost_per_new_customer(spark, sf_small).toPandas()
+    per_label = voucher_cost_per_new_customer(spark, sf_small).toPandas()
+    key_of = {p.label: p.name for p in PROFILES.values()}
+    labelled = per_label.set_index(["vertical", "label"])
+    for _, r in report.iterrows():
+        key = key_of[r["vertical"]]
+        if r["channel"] in CHANNEL_LABEL and (key, CHANNEL_LABEL[r["channel"]]) in labelled.index:
+            expected = labelled.loc[(key, CHANNEL_LABEL[r["channel"]]), "new_customers"]
+            assert (pd.isna(expected) and pd.isna(r["new_customers"])) or \
+                expected == r["new_customers"]
+        elif r["channel"] == "total":
+            line = per_label[per_label["vertical"] == key]["new_customers"].dropna()
+            if len(line):
+                # Each customer counts once over all labels of the line.
+                assert line.max() <= r["new_customers"] <= line.sum()
+        else:
+            assert pd.isna(r["new_customers"])
+    assert list(report.columns) == ["vertical", "channel", "budget", "orders", "new_customers",
+                                    "cost_per_new_customer"]
