@@ -149,3 +149,59 @@ def report_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAU
                     F.try_divide(F.col("budget").cast("double"),
                                  F.col("new_customers").cast("double"))
                      .alias("cost_per_new_customer")))
+
+
+def retention_counts(window_rows: DataFrame, history: DataFrame, start, end) -> DataFrame:
+    """New customers per (line, label) of a window and how many order again in the next one.
+
+    ``window_rows`` are the window's kept rows and ``history`` all kept rows,
+    both with a ``customer`` column.  The next window has the same number of
+    days and starts the day after ``end``.  A customer counts under every
+    label they bought with in the window; the ``total`` row of a line counts
+    each customer once.  Both aggregates are hash aggregates keyed by customer,
+    so no task holds more than one customer's partial rows per key.
+    """
+    lo, hi = as_date(start), as_date(end)
+    days = (hi - lo).days + 1
+    nxt_lo = F.date_add(F.lit(hi), 1)
+    nxt_hi = F.date_add(F.lit(hi), days)
+    per_customer = (history.where(F.col("customer").isNotNull() & F.col("day").isNotNull())
+                    .groupBy("vertical", "customer")
+                    .agg(F.min("day").alias("first_day"),
+                         F.max(F.col("day").between(nxt_lo, nxt_hi).cast("int"))
+                          .alias("came_back")))
+    bought = (window_rows.where(F.col("customer").isNotNull())
+              .groupBy("vertical", "label", "customer").agg(F.count(F.lit(1)).alias("rows")))
+    new = (bought.join(per_customer, ["vertical", "customer"])
+           .where(F.col("first_day") >= F.lit(lo)))
+    counts = (new.rollup("vertical", "label")
+              .agg(F.count_distinct("customer").alias("new_customers"),
+                   F.count_distinct(F.when(F.col("came_back") == 1, F.col("customer")))
+                    .alias("returning"),
+                   F.grouping_id().alias("_level"))
+              .where(F.col("_level") < 3))
+    return counts.select(
+        "vertical",
+        F.when(F.col("_level") == 1, F.lit("total")).otherwise(F.col("label")).alias("label"),
+        F.col("new_customers").cast("long"), F.col("returning").cast("long"),
+        F.try_divide(F.col("returning").cast("double"), F.col("new_customers").cast("double"))
+         .alias("retention"),
+        nxt_lo.alias("next_start"), nxt_hi.alias("next_end"))
+
+
+def new_customer_retention(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                           end=DEFAULT_END) -> DataFrame:
+    """Share of each label's new customers in a window who buy again in the next window.
+
+    Weighs cheap acquisition against repeat business: a channel that brings
+    many new customers who never return costs more per lasting customer than
+    its cost per new customer suggests.  New means first seen by phone suffix
+    (the export flag is not used, since retention needs the customer's
+    identity); lines without phone numbers have no rows.  When the next window
+    runs past the data, ``returning`` only covers the days the data holds.
+    """
+    lo, hi = as_date(start), as_date(end)
+    history = attributed_sales(spark, data_dir, None).withColumn("customer", customer_key())
+    window_rows = (attributed_sales(spark, data_dir, single_period(lo, hi))
+                   .withColumn("customer", customer_key()))
+    return retention_counts(window_rows, history, lo, hi)

@@ -127,3 +127,45 @@ def test_report_cost_per_new_customer_rows_agree(spark, sf_small):
             assert pd.isna(r["new_customers"])
     assert list(report.columns) == ["vertical", "channel", "budget", "orders", "new_customers",
                                     "cost_per_new_customer"]
+
+
+def test_retention_matches_brute_force(spark):
+    from chanlens.plans.customers import retention_counts
+
+    schema = "vertical string, label string, day date, customer string"
+    rows = [  # customers are made-up ids for the test
+        ("hotel", "crm", date(2023, 6, 20), "a"),       # seen before the window: not new
+        ("hotel", "crm", date(2023, 7, 3), "a"),
+        ("hotel", "crm", date(2023, 7, 4), "b"),        # new, returns in the next window
+        ("hotel", "crm", date(2023, 8, 2), "b"),
+        ("hotel", "organic", date(2023, 7, 9), "b"),     # same customer, second label
+        ("hotel", "organic", date(2023, 7, 10), "c"),   # new, returns too late
+        ("hotel", "organic", date(2023, 9, 1), "c"),
+        ("hotel", "organic", date(2023, 7, 11), None),  # no customer: not counted
+        ("hotel", "organic", date(2023, 7, 12), "d"),   # new, returns on the last next day
+        ("hotel", "organic", date(2023, 8, 31), "d"),
+        ("flight", "crm", date(2023, 7, 31), "b"),      # another line: its own customer
+    ]
+    history = spark.createDataFrame(rows, schema)
+    window = history.where(F.col("day").between(F.lit(date(2023, 7, 1)),
+                                                F.lit(date(2023, 7, 31))))
+    got = {(r["vertical"], r["label"]): (r["new_customers"], r["returning"])
+           for r in retention_counts(window, history, date(2023, 7, 1), date(2023, 7, 31))
+           .collect()}
+
+    pdf = history.toPandas().dropna(subset=["customer"])
+    first = pdf.groupby(["vertical", "customer"])["day"].min()
+    later = pdf[(pdf["day"] >= date(2023, 8, 1)) & (pdf["day"] <= date(2023, 8, 31))]
+    back = set(map(tuple, later[["vertical", "customer"]].values))
+    in_window = pdf[(pdf["day"] >= date(2023, 7, 1)) & (pdf["day"] <= date(2023, 7, 31))]
+    new = in_window[[first[(v, c)] >= date(2023, 7, 1)
+                     for v, c in zip(in_window["vertical"], in_window["customer"])]]
+    expected = {}
+    for (vertical, label), grp in new.groupby(["vertical", "label"]):
+        cs = set(grp["customer"])
+        expected[(vertical, label)] = (len(cs), sum((vertical, c) in back for c in cs))
+    for vertical, grp in new.groupby("vertical"):
+        cs = set(grp["customer"])
+        expected[(vertical, "total")] = (len(cs), sum((vertical, c) in back for c in cs))
+    assert got == expected
+    assert got[("hotel", "total")] == (3, 2)
