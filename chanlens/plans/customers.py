@@ -129,8 +129,9 @@ def report_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAU
     each channel is charged (affiliate: both; voucher channels: voucher cost;
     the rest: spend).  Rows whose channel reads no attribution label (paid
     search, SEO, offline and the like) or whose line has no phone numbers get
-    null new customers; the total row counts each new customer of the line once.  Columns: vertical, channel, budget, orders,
-    new_customers, cost_per_new_customer, in report order.
+    null new customers; the total row counts each new customer of the line
+    once.  Columns: vertical, channel, budget, orders, new_customers and
+    cost_per_new_customer, in report order.
     """
     lo, hi = as_date(start), as_date(end)
     report = channel_report(spark, data_dir, single_period(lo, hi), include_brand=False)
