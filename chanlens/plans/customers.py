@@ -64,34 +64,47 @@ def new_customer_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
     New counts are null where no order's newness is known.  With
     ``line_totals`` each line also gets a row labelled ``total`` that counts
-    every order and customer once over all labels (a rollup in the same
-    aggregate, not a sum of the label rows).
+    every order and customer once over all labels (not a sum of the label rows).
     """
     lo, hi = as_date(start), as_date(end)
     history = attributed_sales(spark, data_dir, None).withColumn("customer", customer_key())
     window_rows = (attributed_sales(spark, data_dir, single_period(lo, hi))
                    .withColumn("customer", customer_key()))
     flagged = new_customer_orders(window_rows, first_seen(history), lo)
-    grouped = (flagged.rollup("vertical", "label") if line_totals
-               else flagged.groupBy("vertical", "label"))
-    counts = (grouped
-              .agg(F.count_distinct("order_id").alias("orders"),
-                   F.count_distinct(F.when(F.col("is_new").isNotNull(), F.col("order_id")))
-                    .alias("known_orders"),
-                   F.count_distinct(F.when(F.col("is_new"), F.col("order_id")))
-                    .alias("new_orders"),
-                   F.count_distinct(F.when(F.col("is_new"), F.col("customer")))
-                    .alias("new_customers"),
-                   (F.grouping_id() if line_totals else F.lit(0)).alias("_level")))
-    counts = counts.where(F.col("_level") < 3)
+    return count_new_customers(flagged, line_totals)
+
+
+def count_new_customers(flagged: DataFrame, line_totals: bool = False) -> DataFrame:
+    """Count the output of ``new_customer_orders`` per line and label (and ``total``).
+
+    Exact distinct counts in two hash-aggregate steps each: orders are first
+    reduced to one row per (line, label, order) with "newness known" and "new"
+    flags, and new customers to one row per (line, label, customer); the second
+    step only counts rows.  For line totals every row is read twice, once under
+    its label and once under ``total``, so an order or customer seen under two
+    labels counts once in the total.
+    """
+    keyed = flagged.select(
+        "vertical", "order_id", "customer", "is_new",
+        (F.explode(F.array(F.col("label"), F.lit("total"))) if line_totals
+         else F.col("label")).alias("label"))
+    orders = (keyed.groupBy("vertical", "label", "order_id")
+              .agg(F.max(F.col("is_new").isNotNull()).alias("known"),
+                   F.max(F.coalesce(F.col("is_new"), F.lit(False))).alias("new"))
+              .groupBy("vertical", "label")
+              .agg(F.count(F.lit(1)).alias("orders"),
+                   F.count_if("known").alias("known_orders"),
+                   F.count_if("new").alias("new_orders")))
+    customers = (keyed.where(F.col("is_new") & F.col("customer").isNotNull())
+                 .groupBy("vertical", "label", "customer").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("vertical", "label").agg(F.count(F.lit(1)).alias("new_customers")))
+    counts = orders.join(customers, ["vertical", "label"], "left")
     known = F.col("known_orders") > 0
     return counts.select(
-        "vertical", F.when(F.col("_level") == 1, F.lit("total")).otherwise(F.col("label"))
-                     .alias("label"),
-        F.col("orders").cast("long"),
-        F.col("known_orders").cast("long"),
+        "vertical", "label", F.col("orders").cast("long"), F.col("known_orders").cast("long"),
         F.when(known, F.col("new_orders")).cast("long").alias("new_orders"),
-        F.when(known, F.col("new_customers")).cast("long").alias("new_customers"))
+        F.when(known, F.coalesce(F.col("new_customers"), F.lit(0))).cast("long")
+         .alias("new_customers"))
 
 
 def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAULT_START,
@@ -159,8 +172,9 @@ def retention_counts(window_rows: DataFrame, history: DataFrame, start, end) ->
     both with a ``customer`` column.  The next window has the same number of
     days and starts the day after ``end``.  A customer counts under every
     label they bought with in the window; the ``total`` row of a line counts
-    each customer once.  Both aggregates are hash aggregates keyed by customer,
-    so no task holds more than one customer's partial rows per key.
+    each customer once (every customer row is read under its label and under
+    ``total``).  Each customer is reduced to one row per label in a hash
+    aggregate before the rows are counted.
     """
     lo, hi = as_date(start), as_date(end)
     days = (hi - lo).days + 1
@@ -175,15 +189,15 @@ def retention_counts(window_rows: DataFrame, history: DataFrame, start, end) ->
               .groupBy("vertical", "label", "customer").agg(F.count(F.lit(1)).alias("rows")))
     new = (bought.join(per_customer, ["vertical", "customer"])
            .where(F.col("first_day") >= F.lit(lo)))
-    counts = (new.rollup("vertical", "label")
-              .agg(F.count_distinct("customer").alias("new_customers"),
-                   F.count_distinct(F.when(F.col("came_back") == 1, F.col("customer")))
-                    .alias("returning"),
-                   F.grouping_id().alias("_level"))
-              .where(F.col("_level") < 3))
+    keyed = new.select("vertical", "customer", "came_back",
+                       F.explode(F.array(F.col("label"), F.lit("total"))).alias("label"))
+    counts = (keyed.groupBy("vertical", "label", "customer")
+              .agg(F.max("came_back").alias("came_back"))
+              .groupBy("vertical", "label")
+              .agg(F.count(F.lit(1)).alias("new_customers"),
+                   F.count_if(F.col("came_back") == 1).alias("returning")))
     return counts.select(
-        "vertical",
-        F.when(F.col("_level") == 1, F.lit("total")).otherwise(F.col("label")).alias("label"),
+        "vertical", "label",
         F.col("new_customers").cast("long"), F.col("returning").cast("long"),
         F.try_divide(F.col("returning").cast("double"), F.col("new_customers").cast("double"))
          .alias("retention"),
