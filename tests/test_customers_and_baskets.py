@@ -169,3 +169,33 @@ def test_retention_matches_brute_force(spark):
         expected[(vertical, "total")] = (len(cs), sum((vertical, c) in back for c in cs))
     assert got == expected
     assert got[("hotel", "total")] == (3, 2)
+
+
+def test_new_customer_counts_with_a_hot_customer(spark):
+    from chanlens.plans.customers import count_new_customers
+
+    # Made-up ids: customer "hot" holds a third of the orders, as one shared
+    # placeholder number might.
+    n = 3000
+    base = spark.range(n).select(
+        F.lit("hotel").alias("vertical"),
+        F.when(F.col("id") % 3 == 0, "crm").otherwise("organic").alias("label"),
+        F.concat(F.lit("o"), (F.col("id") % 1500).cast("string")).alias("order_id"),
+        F.when(F.col("id") < n // 3, F.lit("hot"))
+         .otherwise(F.concat(F.lit("c"), (F.col("id") % 700).cast("string"))).alias("customer"),
+        F.when(F.col("id") % 7 == 0, F.lit(None).cast("boolean"))
+         .otherwise(F.col("id") % 2 == 0).alias("is_new"))
+    pdf = base.toPandas()
+    expected = {}
+    for label, grp in list(pdf.groupby("label")) + [("total", pdf)]:
+        orders = grp.groupby("order_id")["is_new"]
+        known = orders.apply(lambda s: s.notna().any())
+        new = orders.apply(lambda s: s.eq(True).any())
+        customers = grp[grp["is_new"].eq(True)]["customer"].nunique()
+        expected[label] = (len(known), int(known.sum()), int(new.sum()), customers)
+    for partitions in ("3", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        got = {r["label"]: (r["orders"], r["known_orders"], r["new_orders"], r["new_customers"])
+               for r in count_new_customers(base.repartition(int(partitions)), True).collect()}
+        assert got == expected
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
