@@ -85,8 +85,12 @@ class Segmenter:
         self.pieces = pieces
         self.power = np.array([pow(FACTOR, k, WRAP) for k in range(LONG_WORD + 1)], np.uint64)
         self.back = np.array([pow(FACTOR, -k, WRAP) for k in range(LONG_WORD + 1)], np.uint64)
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[pieces.keys & np.uint64((1 << 20) - 1)] = True
+        # Where the keys with the same first 20 bits begin, and the most that share them.
+        bounds = np.searchsorted(pieces.keys >> np.uint64(44), np.arange((1 << 20) + 1))
+        self.bucket = bounds[:-1].astype(np.int32)
+        self.filled = bounds[1:] > bounds[:-1]
+        self.deepest = int(np.diff(bounds).max())
+        self.padded = np.append(pieces.keys, np.zeros(self.deepest, np.uint64))
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words one after the other, and how many each word has."""
@@ -124,10 +128,13 @@ class Segmenter:
         out = np.full((n, size, min(size, self.pieces.longest)), -1, np.int32)
         for k in range(out.shape[2]):
             hashes = mix((sums[:, k + 1:] - sums[:, :size - k]) * self.back[:size - k])
-            row, at = np.nonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)])
-            wanted = hashes[row, at]
-            place = np.minimum(np.searchsorted(self.pieces.keys, wanted), len(self.pieces.keys) - 1)
-            out[row, at, k] = np.where(self.pieces.keys[place] == wanted, place, -1)
+            hashes = hashes.ravel()
+            cell = np.flatnonzero(self.filled[hashes >> np.uint64(44)])
+            wanted = hashes[cell]
+            place, found = self.bucket[wanted >> np.uint64(44)], np.full(len(cell), -1, np.int32)
+            for step in range(self.deepest):
+                found = np.where(self.padded[place + step] == wanted, place + step, found)
+            out[cell // (size - k), cell % (size - k), k] = found
         return out
 
     def shortest(self, table: np.ndarray) -> np.ndarray:
@@ -256,6 +263,13 @@ class Vocabulary(dict):
         return number
 
 
+def split(text: str) -> list[str]:
+    """The words of a text that is not empty, each without the space mark that it begins with."""
+    if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+        return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
+    return text.split(" ")
+
+
 class Encoder:
     """Encodes texts, cutting each word once as long as it remembers no more than ``most`` words."""
 
@@ -273,9 +287,9 @@ class Encoder:
             self.forget()
         known, number = len(self.seen), []
         for text in texts:
-            words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+            words = split(text) if text else []
             number.append(np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words)))
-        ids, size = self.segmenter.ids(list(islice(self.seen, known, None)))
+        ids, size = self.segmenter.ids([SPACE + word for word in islice(self.seen, known, None)])
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
         self.ids = np.concatenate([self.ids, ids])
         self.size = np.concatenate([self.size, size])
