@@ -125,7 +125,7 @@ def candidate_links(signed: DataFrame, length: int) -> DataFrame:
                                       "path", "node").sortWithinPartitions("path", "node"))
     linked = settle(neighbours(tries, length))
     ends = (linked.where("path is not null").select(F.col("a").alias("node"), "path")
-            .coalesce(1).sortWithinPartitions("path", "node"))
+            .repartition(1).sortWithinPartitions("path", "node"))
     return linked.union(neighbours(ends, length)).where("b is not null").select("a", "b")
 
 

@@ -251,7 +251,7 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     array = (suffixes.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
              .sortWithinPartitions(*order))
     compared = compare_neighbours(array, least_words, leading_words)
-    edges = compared.where("gram is not null").coalesce(1).sortWithinPartitions(*order)
+    edges = compared.where("gram is not null").repartition(1).sortWithinPartitions(*order)
     found = compared.union(compare_neighbours(edges, least_words, leading_words))
     spans = joined_spans(found.where("gram is null"), least_words)
     return spans, starts.select("key", "doc_id").distinct()
