@@ -1,17 +1,14 @@
-"""Incremental merge of repeated, overlapping export drops into the conformed fact table.
-
-A drop is a folder laid out like a data folder (the six exports).  Merging a
-drop replaces every order it contains: all earlier rows of that order (by
-vertical and order id) leave the table and the drop's rows take their place.
-Rows without an order id cannot be matched, so those of a (vertical, day) the
-drop covers are replaced by the drop's.  Only the (vertical, day) partitions the
-drop touches are rewritten.
-
-Each drop is merged in two steps - the new content of the touched partitions
-is first written to a staging folder, then it replaces those partitions - and
-a marker records the drop as merged.  Merging is idempotent (replacing an
-order by the same rows twice changes nothing), so a run stopped at any point
-can simply be started again: merged drops are skipped, the rest redone.
+"""Merge repeated, overlapping export drops, so that each order holds only its latest rows.
+
+A drop is a folder laid out like a data folder (the six exports).  Its conformed rows are
+written once, into a folder of their own, and then entered in a log of drops; nothing that an
+earlier drop wrote is changed.  The merged table is a view over all drops in the log: of each
+order (by vertical and order id) it shows the rows of the last drop that holds the order, on
+whatever days they fall.  Rows without an order id cannot be matched, so of those each
+(vertical, day) shows the last drop that covers it.
+
+A drop that was stopped before its log entry is written again when it is merged again, and a
+drop already in the log is left alone, so a run stopped at any point can simply be repeated.
 """
 
 from __future__ import annotations
@@ -22,63 +19,62 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlens.sources.exports import CONFORMED_COLUMNS, read_exports
-from chanlens.sources.lookups import bounded_broadcast
-from chanlens.sources.sinks import clustered
+from chanlens.operators.joins import join_keys
+from chanlens.sources.exports import CONFORMED_COLUMNS, read_exports, sales_rejects
+from chanlens.sources.sinks import write_table
 
-PARTITIONS = ["vertical", "day"]
+LOG_SCHEMA = "drop long, drop_id string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def merged_drops(spark: SparkSession, target_path: str) -> dict[str, int]:
+    """The drops merged so far, oldest first: id and number."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{target_path.rstrip('/')}/log").collect()
     except AnalysisException:
-        return False
-
-
-def merged_content(current: DataFrame | None, drop: DataFrame) -> DataFrame:
-    """New content of the partitions a drop touches: unreplaced current rows plus the drop."""
-    if current is None:
-        return drop
-    orders = drop.where(F.col("order_id").isNotNull()).select("vertical", "order_id").distinct()
-    days = drop.select(*PARTITIONS).distinct()
-    replaced = current.join(orders, ["vertical", "order_id"], "left_semi").select(*PARTITIONS)
-    touched = bounded_broadcast(days.unionByName(replaced).distinct())
-    affected = current.join(touched, PARTITIONS, "left_semi")
-    keep_keyed = (affected.where(F.col("order_id").isNotNull())
-                  .join(orders, ["vertical", "order_id"], "left_anti"))
-    keep_unkeyed = (affected.where(F.col("order_id").isNull())
-                    .join(bounded_broadcast(days), PARTITIONS, "left_anti"))
-    return keep_keyed.unionByName(keep_unkeyed).unionByName(drop)
+        return {}
+    return {row["drop_id"]: row["drop"] for row in sorted(log)}
 
 
 def merge_drop(spark: SparkSession, drop: DataFrame, drop_id: str, target_path: str) -> bool:
-    """Merge one conformed drop into the table at ``target_path``; False if already merged."""
-    base = target_path.rstrip("/")
-    marker = f"{base}/_merged/drop={drop_id}"
-    if _exists(spark, marker):
+    """Merge one conformed drop as the latest; False if ``drop_id`` was merged before.
+
+    Rows without an order id or a readable day are also listed with the reason under
+    ``rejects`` in the target folder.
+    """
+    base, merged = target_path.rstrip("/"), merged_drops(spark, target_path)
+    if drop_id in merged:
         return False
-    drop = drop.where(F.col("day").isNotNull()).select(*CONFORMED_COLUMNS)
-    current = spark.read.parquet(f"{base}/table") if _exists(spark, f"{base}/table") else None
-    staging = f"{base}/_staging/drop={drop_id}"
-    content = merged_content(current, drop)
-    (clustered(content, PARTITIONS)
-     .write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging))
-    (spark.read.parquet(staging).select(*CONFORMED_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(f"{base}/table"))
-    spark.createDataFrame([(drop_id,)], "drop_id string").write.mode("overwrite").parquet(marker)
+    number = max(merged.values(), default=0) + 1
+    write_table(drop.select(*CONFORMED_COLUMNS), f"{base}/rows/drop={number}")
+    write_table(sales_rejects(drop), f"{base}/rejects/drop={number}")
+    spark.createDataFrame([(number, drop_id)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{base}/log")
     return True
 
 
+def merged_sales(spark: SparkSession, target_path: str) -> DataFrame:
+    """The latest rows of every order over all merged drops; rows without a day are left out."""
+    base = target_path.rstrip("/")
+    folders = [f"{base}/rows/drop={number}" for number in merged_drops(spark, base).values()]
+    rows = spark.read.option("basePath", f"{base}/rows").parquet(*folders)
+    keyed, unkeyed = (rows.where(F.col("order_id").isNotNull()),
+                      rows.where(F.col("order_id").isNull()))
+
+    def latest(of: DataFrame, among: DataFrame, keys: list[str]) -> DataFrame:
+        last = among.groupBy(*keys).agg(F.max("drop").alias("last"))
+        return join_keys(of, last, keys, "inner").where(F.col("drop") == F.col("last"))
+
+    current = latest(keyed, keyed, ["vertical", "order_id"]).select(*CONFORMED_COLUMNS).union(
+        latest(unkeyed, rows, ["vertical", "day"]).select(*CONFORMED_COLUMNS))
+    return current.where(F.col("day").isNotNull())
+
+
 def incremental_sales_merge(spark: SparkSession, drop_dirs: Sequence[str], target_path: str
                             ) -> DataFrame:
-    """Merge drops in order (oldest first) into the conformed table; returns the table.
+    """Merge drops in order (oldest first) and return the merged table.
 
-    Each drop is identified by its position in ``drop_dirs`` and its folder name.
+    A drop is known by its whole path, so a later export needs a folder of its own.
     """
-    for position, folder in enumerate(drop_dirs):
-        drop_id = f"{position:06d}-{folder.rstrip('/').rsplit('/', 1)[-1]}"
-        merge_drop(spark, read_exports(spark, folder), drop_id, target_path)
-    return spark.read.parquet(f"{target_path.rstrip('/')}/table").select(*CONFORMED_COLUMNS)
+    for folder in drop_dirs:
+        merge_drop(spark, read_exports(spark, folder), folder.rstrip("/"), target_path)
+    return merged_sales(spark, target_path)
