@@ -29,12 +29,20 @@ def drift_given_phi(d: np.ndarray, phi):
 
 
 def residual_ss(d: np.ndarray, phi, mu):
-    """S(phi): exact-likelihood sum of squares, vectorised over phi."""
+    """S(phi): exact-likelihood sum of squares, for one or many pairs of phi and mu.
+
+    Expanded into sums over the differences, so the cost of many pairs does not grow with
+    the days; centring the differences first keeps the sums from cancelling.
+    """
     phi = np.atleast_1d(np.asarray(phi, dtype=float))
-    mu = np.atleast_1d(np.asarray(mu, dtype=float))
+    mu = np.atleast_1d(np.asarray(mu, dtype=float)) - d.mean()
+    d = d - d.mean()
+    now, before, n = d[1:], d[:-1], len(d) - 1
+    own = now @ now - 2 * mu * now.sum() + n * mu ** 2
+    lagged = before @ before - 2 * mu * before.sum() + n * mu ** 2
+    cross = now @ before - mu * (now.sum() + before.sum()) + n * mu ** 2
     head = (1.0 - phi ** 2) * (d[0] - mu) ** 2
-    e = (d[None, 1:] - mu[:, None]) - phi[:, None] * (d[None, :-1] - mu[:, None])
-    return head + (e ** 2).sum(axis=1)
+    return head + np.maximum(own - 2 * phi * cross + phi ** 2 * lagged, 0.0)
 
 
 def profile_loglik(d: np.ndarray, phi):
