@@ -20,7 +20,6 @@ from chanlens.plans.actuals import channel_report
 from chanlens.profiles import (
     CHANNEL_LABEL, DEFAULT_END, DEFAULT_START, PROFILES, as_date, single_period,
 )
-from chanlens.sources.lookups import bounded_broadcast
 
 
 def customer_key(phone: str = "phone") -> Column:
@@ -58,6 +57,15 @@ def new_customer_orders(window_rows: DataFrame, seen: DataFrame, start) -> DataF
     return joined.select("vertical", "label", "order_id", "customer", is_new.alias("is_new"))
 
 
+def bought_between(spark: SparkSession, data_dir: str, lo, hi) -> DataFrame:
+    """The rows the report keeps whose day lies in ``lo..hi``, on every line.
+
+    The report itself reads the whole export of lines without a sales window.
+    """
+    rows = attributed_sales(spark, data_dir, single_period(lo, hi))
+    return rows.where(F.col("day").between(F.lit(lo), F.lit(hi)))
+
+
 def new_customer_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                         end=DEFAULT_END, line_totals: bool = False) -> DataFrame:
     """Per line and label of the window: orders, known_orders, new_orders, new_customers.
@@ -68,8 +76,7 @@ def new_customer_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     """
     lo, hi = as_date(start), as_date(end)
     history = attributed_sales(spark, data_dir, None).withColumn("customer", customer_key())
-    window_rows = (attributed_sales(spark, data_dir, single_period(lo, hi))
-                   .withColumn("customer", customer_key()))
+    window_rows = bought_between(spark, data_dir, lo, hi).withColumn("customer", customer_key())
     flagged = new_customer_orders(window_rows, first_seen(history), lo)
     return count_new_customers(flagged, line_totals)
 
@@ -111,7 +118,7 @@ def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFA
                                   end=DEFAULT_END) -> DataFrame:
     """Voucher cost per new customer for each line and channel label in a window.
 
-    The window keeps exactly the rows the channel report keeps.  Columns:
+    The window keeps the channel report's rows of those days, on every line.  Columns:
     vertical, label, orders, known_orders (orders whose newness is known),
     new_orders (orders with a new customer), new_customers (distinct phone
     numbers among new orders), voucher_cost (as the report counts it) and
@@ -120,7 +127,7 @@ def voucher_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFA
     """
     lo, hi = as_date(start), as_date(end)
     counts = new_customer_counts(spark, data_dir, lo, hi)
-    windowed = attributed_sales(spark, data_dir, single_period(lo, hi))
+    windowed = bought_between(spark, data_dir, lo, hi)
     cost = (label_totals(measures(windowed, ["vertical"]))
             .select("vertical", "label", voucher_cost().alias("voucher_cost")))
     out = counts.join(cost, ["vertical", "label"], "full")
@@ -143,17 +150,19 @@ def report_cost_per_new_customer(spark: SparkSession, data_dir: str, start=DEFAU
     the rest: spend).  Rows whose channel reads no attribution label (paid
     search, SEO, offline and the like) or whose line has no phone numbers get
     null new customers; the total row counts each new customer of the line
-    once.  Columns: vertical, channel, budget, orders, new_customers and
+    once.  All lines count the window's days only.  Columns: vertical, channel, budget, orders,
+    new_customers and
     cost_per_new_customer, in report order.
     """
     lo, hi = as_date(start), as_date(end)
-    report = channel_report(spark, data_dir, single_period(lo, hi), include_brand=False)
+    in_window = F.col("day").between(F.lit(lo), F.lit(hi))
+    report = channel_report(spark, data_dir, single_period(lo, hi), include_brand=False,
+                            extra_filters=dict.fromkeys(PROFILES, in_window))
     read = dict(CHANNEL_LABEL, total="total")
     pairs = [(p.label, p.name, channel, label) for p in PROFILES.values()
              for channel, label in read.items()]
-    labels = bounded_broadcast(
-        spark.createDataFrame(pairs, "vertical string, key string, channel string, "
-                                     "label string"), len(pairs))
+    labels = spark.createDataFrame(
+        pairs, "vertical string, key string, channel string, label string")
     counts = new_customer_counts(spark, data_dir, lo, hi, line_totals=True).select(
         F.col("vertical").alias("key"), "label", "new_customers")
     joined = (report.join(labels, ["vertical", "channel"], "left")
@@ -217,6 +226,5 @@ def new_customer_retention(spark: SparkSession, data_dir: str, start=DEFAULT_STA
     """
     lo, hi = as_date(start), as_date(end)
     history = attributed_sales(spark, data_dir, None).withColumn("customer", customer_key())
-    window_rows = (attributed_sales(spark, data_dir, single_period(lo, hi))
-                   .withColumn("customer", customer_key()))
+    window_rows = bought_between(spark, data_dir, lo, hi).withColumn("customer", customer_key())
     return retention_counts(window_rows, history, lo, hi)
