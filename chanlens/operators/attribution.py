@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chanlens.functions.text import ascii_lower, code_prefix, code_starts, is_paid_search
 from chanlens.profiles import PROFILES, VERTICALS, Period, VerticalProfile
 from chanlens.sources.exports import read_export
-from chanlens.sources.lookups import bounded_broadcast, read_voucher_codes, table_rows
+from chanlens.sources.lookups import read_voucher_codes
 
 ATTRIBUTED_COLUMNS = ("vertical", "order_id", "sold_at", "day", "tag", "code", "discount",
                       "units", "label")
@@ -120,16 +120,13 @@ def voucher_prefix_lookup(voucher_codes: DataFrame, n: int = 5) -> DataFrame:
             .agg(F.max_by("category", "seq").alias("category")))
 
 
-def tag_by_prefix(sales: DataFrame, lookup: DataFrame, n: int = 5,
-                  lookup_rows: int | None = None) -> DataFrame:
+def tag_by_prefix(sales: DataFrame, lookup: DataFrame, n: int = 5) -> DataFrame:
     """Set ``tag`` from the dictionary category of the code's prefix (left lookup).
 
     A missing or unmatched code gets a null tag; the join never adds rows
-    because the lookup holds one row per prefix.  ``lookup_rows`` bounds the
-    lookup's size (the dictionary's row count); it decides the broadcast.
+    because the lookup holds one row per prefix.
     """
-    small = bounded_broadcast(lookup.select(F.col("prefix").alias("_prefix"),
-                                            F.col("category").alias("_category")), lookup_rows)
+    small = lookup.select(F.col("prefix").alias("_prefix"), F.col("category").alias("_category"))
     joined = sales.join(small, code_prefix(sales["code"], n) == small["_prefix"], "left")
     return joined.withColumn("tag", F.col("_category")).drop("_prefix", "_category")
 
@@ -151,7 +148,6 @@ def attribute_lines(
     conformed: dict[str, DataFrame],
     periods: Sequence[Period] | None,
     voucher_lookup: DataFrame | None = None,
-    lookup_rows: int | None = None,
     apply_allow_list: bool = True,
     extra_filters: dict[str, Column] | None = None,
 ) -> DataFrame:
@@ -168,7 +164,7 @@ def attribute_lines(
             df = df.where(extra_filters[name])
         df = with_period(df, profile, periods)
         if name == "train":
-            df = tag_by_prefix(df, voucher_lookup, lookup_rows=lookup_rows)
+            df = tag_by_prefix(df, voucher_lookup)
         frames.append(attribute(df, profile))
     out = frames[0]
     for frame in frames[1:]:
@@ -190,8 +186,7 @@ def attributed_sales(
     """
     verticals = list(verticals)
     conformed = {name: read_export(spark, data_dir, name) for name in verticals}
-    lookup = rows = None
+    lookup = None
     if "train" in conformed:
         lookup = voucher_prefix_lookup(read_voucher_codes(spark, data_dir))
-        rows = table_rows(spark, data_dir, "voucher_codes")
-    return attribute_lines(conformed, periods, lookup, rows, apply_allow_list, extra_filters)
+    return attribute_lines(conformed, periods, lookup, apply_allow_list, extra_filters)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chanlens.profiles import SPEND_FACTOR, Period
 from chanlens.sources.ledger import in_days
-from chanlens.sources.lookups import bounded_broadcast
 
 COST = "decimal(22,2)"
 
@@ -24,29 +23,22 @@ def scaled_cost(total, factor: int = SPEND_FACTOR):
     return (total * F.lit(factor)).cast(COST)
 
 
-def mapped_spend(typed: DataFrame, channel_map: DataFrame, map_rows: int | None = None
-                 ) -> DataFrame:
-    """Typed ledger rows inner-joined to every map row of their action.
-
-    ``map_rows`` bounds the map's size; it decides whether the map is broadcast.
-    """
-    lookup = bounded_broadcast(channel_map.select(F.col("action").alias("_action"), "channel"),
-                               map_rows)
+def mapped_spend(typed: DataFrame, channel_map: DataFrame) -> DataFrame:
+    """Typed ledger rows inner-joined to every map row of their action."""
+    lookup = channel_map.select(F.col("action").alias("_action"), "channel")
     return typed.join(lookup, typed["action"] == lookup["_action"], "inner").drop("_action")
 
 
-def spend_by_channel(typed: DataFrame, channel_map: DataFrame, start=None, end=None,
-                     map_rows: int | None = None) -> DataFrame:
+def spend_by_channel(typed: DataFrame, channel_map: DataFrame, start=None, end=None) -> DataFrame:
     """Spend per (product, channel type) for days in start..end: joined rows and cost."""
-    rows = mapped_spend(in_days(typed, start, end), channel_map, map_rows)
+    rows = mapped_spend(in_days(typed, start, end), channel_map)
     return (rows.groupBy("product", "channel")
             .agg(F.count(F.lit(1)).alias("rows"), scaled_cost(F.sum("cost")).alias("cost")))
 
 
-def daily_spend_by_channel(typed: DataFrame, channel_map: DataFrame,
-                           map_rows: int | None = None) -> DataFrame:
+def daily_spend_by_channel(typed: DataFrame, channel_map: DataFrame) -> DataFrame:
     """Spend per (day, product, channel type) over the whole ledger."""
-    rows = mapped_spend(typed, channel_map, map_rows)
+    rows = mapped_spend(typed, channel_map)
     return (rows.groupBy("day", "product", "channel")
             .agg(F.count(F.lit(1)).alias("rows"), scaled_cost(F.sum("cost")).alias("cost")))
 
@@ -59,12 +51,12 @@ def period_column(periods: Sequence[Period], column: str = "day"):
     return expr
 
 
-def spend_by_period(typed: DataFrame, channel_map: DataFrame, periods: Sequence[Period],
-                    map_rows: int | None = None) -> DataFrame:
+def spend_by_period(typed: DataFrame, channel_map: DataFrame, periods: Sequence[Period]
+                    ) -> DataFrame:
     """Spend per (product, period, channel type) for each reporting period."""
     lo, hi = min(p.start for p in periods), max(p.end for p in periods)
     dated = in_days(typed, lo, hi).withColumn("period", period_column(periods))
-    rows = mapped_spend(dated.where(F.col("period").isNotNull()), channel_map, map_rows)
+    rows = mapped_spend(dated.where(F.col("period").isNotNull()), channel_map)
     return (rows.groupBy("product", "period", "channel")
             .agg(F.count(F.lit(1)).alias("rows"), scaled_cost(F.sum("cost")).alias("cost")))
 

@@ -23,10 +23,11 @@ from chanlens.profiles import (
     DEFAULT_END, DEFAULT_START, NON_PERFORMANCE_CHANNELS, PERFORMANCE_CHANNELS, VERTICALS,
     Period, as_date, month_periods, single_period,
 )
+from chanlens.session import job_folder
 from chanlens.sources.exports import read_exports
-from chanlens.sources.ledger import read_ledger, typed_ledger
-from chanlens.sources.lookups import read_channel_map, read_panel_orders, table_rows
-from chanlens.sources.sinks import write_single_csv
+from chanlens.sources.ledger import ledger_rejects, read_ledger, typed_ledger
+from chanlens.sources.lookups import read_channel_map, read_panel_orders
+from chanlens.sources.sinks import write_single_csv, write_table
 
 
 def channel_report(
@@ -44,8 +45,7 @@ def channel_report(
     attributed = (attributed_sales(spark, data_dir, periods, lines,
                                    extra_filters=extra_filters) if lines else None)
     typed = typed_ledger(read_ledger(spark, data_dir))
-    spend = spend_by_period(typed, read_channel_map(spark, data_dir), periods,
-                            table_rows(spark, data_dir, "channel_map"))
+    spend = spend_by_period(typed, read_channel_map(spark, data_dir), periods)
     panel = panel_by_period(read_panel_orders(spark, data_dir), periods)
     layout = layout_frame(spark, lines, include_brand, periods)
     return assemble_report(layout, attributed, spend, panel, periods)
@@ -59,14 +59,23 @@ def performance_report(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                        end=DEFAULT_END, output_path: str | None = None) -> DataFrame:
     """Budget, orders, units, CPO, CPT and order share per line and channel, plus brand.
 
-    103 rows for the six lines and the brand block.  With ``output_path`` the
-    report is also written as one CSV file with a header (null cells blank),
-    replacing an earlier output at that path.
+    103 rows for the six lines and the brand block.  The report is written to
+    ``output_path`` as one CSV file with a header (null cells blank) and read from
+    there; ledger rows that cannot be read go beside it, to a table whose name adds
+    ``-rejects``.  A rerun for the same window replaces both.
     """
-    report = ordered_report(channel_report(spark, data_dir, _window(start, end)))
-    if output_path:
-        write_single_csv(report, output_path)
-    return report
+    path = (output_path or job_folder(spark, "performance-report", data_dir, as_date(start),
+                                      as_date(end))).rstrip("/")
+    report = report_rows(spark, data_dir, start, end)
+    write_single_csv(report, path)
+    write_table(ledger_rejects(read_ledger(spark, data_dir)), f"{path}-rejects")
+    return spark.read.schema(report.schema).option("header", True).csv(path)
+
+
+def report_rows(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
+                ) -> DataFrame:
+    """The rows of the performance report in order, without writing them."""
+    return ordered_report(channel_report(spark, data_dir, _window(start, end)))
 
 
 def _line_report(spark, data_dir, line, start, end, extra_filters=None) -> DataFrame:
@@ -186,7 +195,7 @@ def channel_class(report: DataFrame) -> DataFrame:
 def performance_report_with_class(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                                   end=DEFAULT_END) -> DataFrame:
     """Every report row marked performance or non-performance for the plan sheet."""
-    return channel_class(performance_report(spark, data_dir, start, end))
+    return channel_class(report_rows(spark, data_dir, start, end))
 
 
 def with_dedup_line(report: DataFrame) -> DataFrame:
@@ -210,6 +219,6 @@ def with_dedup_line(report: DataFrame) -> DataFrame:
 def report_with_dedup_line(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                            end=DEFAULT_END) -> DataFrame:
     """Performance report plus the per-line deduplication row (109 rows)."""
-    return with_dedup_line(performance_report(spark, data_dir, start, end))
+    return with_dedup_line(report_rows(spark, data_dir, start, end))
 
 

@@ -4,8 +4,6 @@ from the sales exports.  ``start`` opens the period whose total is projected;
 
 from __future__ import annotations
 
-import hashlib
-import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from chanlens.operators import timeseries as ts
 from chanlens.plans.sales import bookings_daily_units
 from chanlens.profiles import as_date
-from chanlens.session import checkpoint_root
+from chanlens.session import job_folder
 from chanlens.sources.series import read_daily_units, write_series
 from chanlens.sources.sinks import write_table
 
@@ -24,15 +22,21 @@ DEFAULT_HORIZON = 10
 
 def daily_series_load(spark: SparkSession, data_dir: str, output_path: str | None = None
                       ) -> DataFrame:
-    """One value per series and day; with ``output_path`` written partitioned by series group."""
-    loaded = ts.load_daily_series(read_daily_units(spark, data_dir))
-    if output_path:
-        write_series(loaded, output_path)
-    return loaded
+    """One value per series and day, written partitioned by series group and read from there."""
+    path = output_path or job_folder(spark, "daily-series", data_dir)
+    loaded = _loaded(spark, data_dir)
+    write_series(loaded, path)
+    return (spark.read.schema("series string, day date, units double, series_group string").parquet(path)
+            .select("series", "day", "units"))
 
 
-def _loaded(spark, data_dir) -> DataFrame:
-    return ts.load_daily_series(read_daily_units(spark, data_dir))
+def _loaded(spark, data_dir, training_start: dict | None = None) -> DataFrame:
+    """The loaded series, each from its day in ``training_start`` on, if it has one there."""
+    loaded = ts.load_daily_series(read_daily_units(spark, data_dir))
+    for series, first in (training_start or {}).items():
+        loaded = loaded.where(~F.col("series").eqNullSafe(series)
+                              | (F.col("day") >= F.lit(as_date(first))))
+    return loaded
 
 
 def series_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +77,17 @@ def period_to_date(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_STAR
 
 
 def forecast_summary(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_START,
-                     h: int = DEFAULT_HORIZON, output_path: str | None = None) -> DataFrame:
-    """The forecast job: projected period total per series; written when ``output_path`` is set."""
-    summary = ts.forecast_summary(_loaded(spark, data_dir), as_date(start), h)
-    if output_path:
-        write_table(summary, output_path)
-    return summary
+                     h: int = DEFAULT_HORIZON, output_path: str | None = None,
+                     training_start: dict | None = None) -> DataFrame:
+    """The forecast job: projected period total per series, written and read from there.
+
+    ``training_start`` maps a series to its first day to learn from, for series whose level
+    shifted; the others use their whole history.
+    """
+    path = output_path or job_folder(spark, "forecast-summary", data_dir, start, h, training_start)
+    summary = ts.forecast_summary(_loaded(spark, data_dir, training_start), as_date(start), h)
+    write_table(summary, path)
+    return spark.read.schema(summary.schema).parquet(path)
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str, h: int = DEFAULT_HORIZON
@@ -109,10 +118,7 @@ def forecast_many_series(spark: SparkSession, data_dir: str, start=DEFAULT_PERIO
     named after the data folder and the parameters.  Returns the summary.
     """
     loaded = _loaded(spark, data_dir)
-    if not output_dir:
-        tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{start}|{h}".encode()).hexdigest()[:12]
-        output_dir = f"{checkpoint_root(spark)}/chanlens-forecasts/{tag}"
-    base = output_dir.rstrip("/")
+    base = (output_dir or job_folder(spark, "forecasts", data_dir, start, h)).rstrip("/")
     write_table(ts.arima_drift_fit(loaded), f"{base}/fits")
     fits = spark.read.parquet(f"{base}/fits")
     forecast = ts.series_forecast(fits, h)

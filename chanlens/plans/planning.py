@@ -8,28 +8,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlens.operators import timeseries as ts
-from chanlens.plans.actuals import performance_report
+from chanlens.plans.actuals import report_rows
 from chanlens.plans.forecast import DEFAULT_HORIZON, DEFAULT_PERIOD_START
 from chanlens.profiles import DEFAULT_END, DEFAULT_START, PROFILES, as_date
-from chanlens.sources.lookups import bounded_broadcast, read_sales_plan
+from chanlens.sources.lookups import read_sales_plan
 from chanlens.sources.series import read_daily_units, series_group
 
 
 def _report_names(spark: SparkSession) -> DataFrame:
     """Conformed line key -> the line's name in the report (int_hotel -> Inthotel)."""
     names = [(p.name, p.label) for p in PROFILES.values()]
-    return bounded_broadcast(spark.createDataFrame(names, "key string, vertical string"),
-                             len(names))
+    return spark.createDataFrame(names, "key string, vertical string")
 
 
-def allocate(projections: DataFrame, report: DataFrame) -> DataFrame:
+def allocate(projections: DataFrame, report: DataFrame, weights: DataFrame | None = None
+             ) -> DataFrame:
     """Split each line's projected total across its channels by their share of units.
 
     ``projections`` holds (vertical, projected); ``report`` the channel report rows.
     Total rows and rows with null or zero units take no share; weights add up to 1.
+    ``weights`` (vertical, channel, weight) replaces the units of the lines it names by
+    people's judgement, scaled to add up to 1 as well.
     """
     rows = report.where((F.col("channel") != "total") & F.col("units").isNotNull()
                         & (F.col("units") != 0) & (F.col("vertical") != "brand"))
+    if weights is not None:
+        given = weights.where("weight > 0").select("vertical", "channel",
+                                                   F.col("weight").cast("double").alias("units"))
+        rows = (rows.join(given, "vertical", "left_anti").select("vertical", "channel", "units")
+                .union(given))
     weight = F.col("units") / F.sum("units").over(Window.partitionBy("vertical"))
     weighted = rows.select("vertical", "channel", weight.alias("weight"))
     return (weighted.join(projections, "vertical", "left")
@@ -50,7 +57,7 @@ def allocate_forecast(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
     """Each line's projected period total split across its report channels by units."""
     summary = ts.forecast_summary(ts.load_daily_series(read_daily_units(spark, data_dir)),
                                   as_date(forecast_start), h)
-    report = performance_report(spark, data_dir, start, end)
+    report = report_rows(spark, data_dir, start, end)
     return allocate(line_projections(spark, summary), report)
 
 
@@ -66,7 +73,7 @@ def plan_actual_forecast(spark: SparkSession, data_dir: str, month=date(2023, 7,
             .select(F.coalesce("label", "vertical").alias("vertical"), "channel",
                     F.col("budget").alias("plan_budget"), F.col("orders").alias("plan_orders"),
                     F.col("units").alias("plan_units")))
-    report = performance_report(spark, data_dir, first, last)
+    report = report_rows(spark, data_dir, first, last)
     actual = report.where(F.col("channel") != "total").select(
         "vertical", "channel", F.col("budget").alias("actual_budget"),
         F.col("orders").alias("actual_orders"), F.col("units").alias("actual_units"))

@@ -23,11 +23,12 @@ from chanlens.operators.topk import top_k_per_group
 from chanlens.profiles import (
     DEFAULT_END, DEFAULT_START, PROFILES, as_date, single_period,
 )
+from chanlens.session import job_folder
 from chanlens.sources.exports import (
-    CONFORMED_COLUMNS, read_export, read_exports, sales_rejects, write_conformed,
+    read_export, read_exports, sales_rejects, write_conformed,
 )
 from chanlens.sources.lookups import (
-    bounded_broadcast, read_panel_orders, read_voucher_codes, table_rows,
+    read_panel_orders, read_voucher_codes,
 )
 from chanlens.sources.sinks import write_single_csv
 from chanlens.sources.tables import read_table
@@ -41,13 +42,11 @@ def conform_sales_exports(spark: SparkSession, data_dir: str, output_path: str |
                           rejects_path: str | None = None) -> DataFrame:
     """The six exports as one conformed fact table (one row per export row).
 
-    With ``output_path`` the table is written partitioned by vertical and day;
-    rows without a readable day go to ``rejects_path``.
+    The table is written partitioned by vertical and day, rows without a readable day
+    to ``rejects_path`` (see ``write_conformed``); the result reads both.
     """
-    conformed = read_exports(spark, data_dir)
-    if output_path:
-        write_conformed(conformed, output_path, rejects_path)
-    return conformed.select(*CONFORMED_COLUMNS)
+    output_path = output_path or job_folder(spark, "conformed-sales", data_dir)
+    return write_conformed(read_exports(spark, data_dir), output_path, rejects_path)
 
 
 def conformed_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +165,7 @@ def paid_search_units(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     baskets = totals.select("vertical", basket.alias("basket"))
     panel = panel_by_period(read_panel_orders(spark, data_dir), periods).drop("period")
     names = [(p.name, p.label) for p in PROFILES.values()]
-    lines = bounded_broadcast(spark.createDataFrame(names, "key string, label string"),
-                              len(names))
+    lines = spark.createDataFrame(names, "key string, label string")
     out = (lines.join(panel, lines["key"] == panel["vertical"], "left").drop("vertical")
            .join(baskets, F.col("key") == baskets["vertical"], "left"))
     return out.select(
@@ -281,8 +279,7 @@ def train_voucher_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct train voucher code with its dictionary tag and ticket count."""
     codes = (read_export(spark, data_dir, "train").where(F.col("code").isNotNull())
              .groupBy("code").agg(F.count(F.lit(1)).alias("tickets")))
-    lookup = bounded_broadcast(voucher_prefix_table(spark, data_dir),
-                               table_rows(spark, data_dir, "voucher_codes"))
+    lookup = voucher_prefix_table(spark, data_dir)
     tagged = codes.join(lookup, F.substring(codes["code"], 1, 5) == lookup["prefix"], "left")
     return tagged.select("code", F.col("category").alias("tag"), "tickets")
 
@@ -292,15 +289,15 @@ def train_campaign_drilldown(spark: SparkSession, data_dir: str, start=DEFAULT_S
                              output_path: str | None = None) -> DataFrame:
     """The train ticket rows behind one report row, sorted by day, for checking by hand.
 
-    With ``output_path`` the rows are written as one CSV file sorted by day.
+    The rows are also written to ``output_path`` as one CSV file sorted by day.
     """
     rows = attributed_sales(spark, data_dir, _window(start, end), ["train"])
     picked = rows.where(F.col("label") == label).select(
         "order_id", "day", phone_suffix("phone").alias("phone"), "code", "tag",
         F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"), "units", "label")
     ordered = picked.orderBy("day")
-    if output_path:
-        write_single_csv(ordered, output_path)
+    write_single_csv(ordered, output_path or job_folder(
+        spark, "train-drilldown", data_dir, start, end, label))
     return ordered
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from chanlens.operators import spend as ops
 from chanlens.profiles import DEFAULT_END, DEFAULT_START, PRODUCT_VERTICAL, as_date
+from chanlens.session import job_folder
 from chanlens.sources.ledger import ledger_duplicates, ledger_rejects, read_ledger, typed_ledger
-from chanlens.sources.lookups import (
-    bounded_broadcast, read_channel_map, read_sales_plan, table_rows,
-)
+from chanlens.sources.lookups import read_channel_map, read_sales_plan
+from chanlens.sources.sinks import write_table
 from chanlens.sources.tables import read_table
 
 
@@ -20,8 +20,7 @@ def spend_ledger_load(spark: SparkSession, data_dir: str, rejects_path: str | No
                       ) -> DataFrame:
     """The typed ledger (day, action, product, cost); rejects written to ``rejects_path``."""
     ledger = read_ledger(spark, data_dir)
-    if rejects_path:
-        ledger_rejects(ledger).write.mode("overwrite").parquet(rejects_path)
+    write_table(ledger_rejects(ledger), rejects_path or job_folder(spark, "ledger-rejects", data_dir))
     return typed_ledger(ledger)
 
 
@@ -44,21 +43,16 @@ def _typed(spark, data_dir):
     return typed_ledger(read_ledger(spark, data_dir))
 
 
-def _map_rows(spark, data_dir) -> int:
-    return table_rows(spark, data_dir, "channel_map")
-
-
 def spend_by_channel(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
                      ) -> DataFrame:
     """Windowed spend per product and channel type."""
     return ops.spend_by_channel(_typed(spark, data_dir), read_channel_map(spark, data_dir),
-                                as_date(start), as_date(end), _map_rows(spark, data_dir))
+                                as_date(start), as_date(end))
 
 
 def daily_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend per product and channel type over the whole ledger."""
-    return ops.daily_spend_by_channel(_typed(spark, data_dir), read_channel_map(spark, data_dir),
-                                      _map_rows(spark, data_dir))
+    return ops.daily_spend_by_channel(_typed(spark, data_dir), read_channel_map(spark, data_dir))
 
 
 def unmapped_spend(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END
@@ -73,10 +67,9 @@ def budget_pacing(spark: SparkSession, data_dir: str, month=date(2023, 7, 1),
     """Month-to-date spend against the monthly plan budget per line and channel."""
     month, as_of = as_date(month), as_date(as_of)
     spend = ops.spend_by_channel(_typed(spark, data_dir), read_channel_map(spark, data_dir),
-                                 month.replace(day=1), as_of, _map_rows(spark, data_dir))
+                                 month.replace(day=1), as_of)
     names = list(PRODUCT_VERTICAL.items())
-    products = bounded_broadcast(spark.createDataFrame(names, "product string, vertical string"),
-                                 len(names))
+    products = spark.createDataFrame(names, "product string, vertical string")
     spent = (spend.join(products, "product", "inner")
              .groupBy("vertical", "channel").agg(F.sum("cost").alias("spent")))
     plan = (read_sales_plan(spark, data_dir).where(F.col("month") == F.lit(month.replace(day=1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -50,3 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_chanlens_state"
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str, *parameters) -> str:
+    """Where a job keeps its outputs and state unless told otherwise.
+
+    One folder per job, data folder (as written) and parameters, so a rerun finds it again.
+    """
+    key = "|".join(map(str, (data_dir.rstrip("/"), *parameters)))
+    return f"{checkpoint_root(spark)}/chanlens/{job}-{hashlib.sha1(key.encode()).hexdigest()[:12]}"

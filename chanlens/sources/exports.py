@@ -131,7 +131,9 @@ def conform_export(df: DataFrame, vertical: str) -> DataFrame:
 
 def read_export(spark: SparkSession, data_dir: str, vertical: str) -> DataFrame:
     """Read and conform one product line's export."""
-    return conform_export(read_table(spark, data_dir, PROFILES[vertical].table), vertical)
+    table = read_table(spark, data_dir, PROFILES[vertical].table, EXPORT_SCHEMAS[vertical],
+                       missing_words=True)
+    return conform_export(table, vertical)
 
 
 def read_exports(spark: SparkSession, data_dir: str,
@@ -155,18 +157,21 @@ def sales_rejects(conformed: DataFrame) -> DataFrame:
 
 
 def write_conformed(conformed: DataFrame, path: str, rejects_path: str | None = None,
-                    max_records_per_file: int = 5_000_000) -> None:
-    """Write the conformed table partitioned by vertical and day.
+                    max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write the conformed table partitioned by vertical and day; returns all rows written.
 
     Rows without a readable day cannot be placed in a day partition; they go to
-    ``rejects_path`` (when given) with the reason.  Rows are clustered by their
-    partition first, so each (vertical, day) gets a few files.
+    ``rejects_path``, by default ``path`` with ``-rejects`` added.  Rows are clustered by
+    their partition first, so each (vertical, day) gets a few files.
     """
-    dated = conformed.where(F.col("day").isNotNull())
-    (clustered(dated, ["vertical", "day"])
+    rejects_path = rejects_path or f"{path.rstrip('/')}-rejects"
+    rows = conformed.select(*CONFORMED_COLUMNS)
+    (clustered(rows.where(F.col("day").isNotNull()), ["vertical", "day"])
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("vertical", "day")
      .parquet(path))
-    if rejects_path is not None:
-        sales_rejects(conformed).write.mode("overwrite").parquet(rejects_path)
+    rows.where(F.col("day").isNull()).write.mode("overwrite").parquet(rejects_path)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return reader.parquet(path).select(*CONFORMED_COLUMNS).union(
+        reader.parquet(rejects_path).select(*CONFORMED_COLUMNS))

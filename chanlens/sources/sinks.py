@@ -32,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write a Parquet table; a partitioned table is clustered by its partitions first."""
     writer_df = clustered(df, partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
+    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

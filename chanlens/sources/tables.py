@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -29,25 +31,47 @@ def check_schema(df: DataFrame, expected: dict[str, T.DataType], table: str) ->
     return df
 
 
-# Schemas already read from a table's footers in this process, by path.  Reading
-# them costs a small Spark job per table, which every job would otherwise repeat.
-_SCHEMAS: dict[str, T.StructType] = {}
+# What a missing value may look like in exports that pass through spreadsheets and scripts.
+MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                 "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def read_csv(spark: SparkSession, path: str, expected: dict[str, T.DataType],
+             missing_words: bool = False) -> DataFrame:
+    """A CSV export with a header: names trimmed, expected columns cast to their types.
+
+    With ``missing_words`` the usual spellings of a missing value are null; without, an
+    empty text stays one.  Values that do not read as their type are null.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .csv(path))
+    raw = raw.toDF(*(name.strip() for name in raw.columns))
+
+    def typed(name: str) -> Column:
+        text = F.coalesce(F.col(f"`{name}`"), F.lit(""))
+        if missing_words:
+            text = F.when(~text.isin(MISSING_WORDS), text)
+        kind = expected.get(name, T.StringType())
+        if isinstance(kind, T.LongType):
+            text = text.try_cast("double")  # counts next to missing values are written as 3.0
+        return text.try_cast(kind).alias(name)
+
+    return raw.select(*map(typed, raw.columns))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               expected: dict[str, T.DataType] | None = None) -> DataFrame:
+               expected: dict[str, T.DataType] | None = None,
+               missing_words: bool = False) -> DataFrame:
     """Read one table of a data folder; with ``expected``, check its schema first.
 
-    The schema found on the first read of a path is reused for later reads of
-    the same path in this process.
+    The table is ``name.parquet``, or else ``name.csv`` (see ``read_csv``).
     """
-    path = table_path(data_dir, name)
-    schema = _SCHEMAS.get(path)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _SCHEMAS[path] = df.schema
-    else:
-        df = spark.read.schema(schema).parquet(path)
+    try:
+        df = spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", expected or {}, missing_words)
     if expected:
         check_schema(df, expected, name)
     return df
