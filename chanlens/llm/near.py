@@ -23,9 +23,9 @@ from chanlens.llm.rows import packed, unpacked
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-TREES = 24
-DEPTH = 7
-RECALL = 0.9999
+TREES = 32
+DEPTH = 6
+RECALL = 0.99999
 BLOCK_TEXTS = 512
 
 
