@@ -38,7 +38,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     index = rounded(usable(vectors))
     # Pivots, and a first lower bound for every query's k-th score, come from a fixed sample.
     drawn = index.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
-    sample = np.array(drawn["vector"].tolist(), np.float64).reshape(len(drawn), -1)
+    sample = np.array(drawn["vector"].tolist() or [[]], np.float64)[:len(drawn)]
     sample_ids, pivots = drawn["vec_id"].to_numpy(), sample[:PIVOTS]
     count = index.count()
     slices, query_slices = (F.lit(max(1, -(-count // n))) for n in (SLICE_VECTORS, SLICE_QUERIES))
