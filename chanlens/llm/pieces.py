@@ -273,7 +273,7 @@ def split(text: str) -> list[str]:
 class Encoder:
     """Encodes texts, cutting each word once as long as it remembers no more than ``most`` words."""
 
-    def __init__(self, pieces: Pieces, most: int = 600_000) -> None:
+    def __init__(self, pieces: Pieces, most: int = 250_000) -> None:
         self.segmenter, self.most = Segmenter(pieces), most
         self.forget()
 
