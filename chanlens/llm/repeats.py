@@ -2,9 +2,10 @@
 
 A suffix starts at every word run whose hash is the smallest in its window, so equal passages
 keep suffixes at equal places whatever surrounds them.  Suffixes are sorted by the hash of
-their first words, and each is compared with its neighbour: the common words are extended to
-the left and to the right.  A window is as wide as the shortest passage minus one word run,
-so every passage of that length holds a suffix, and no extension is longer than the window.
+their first words.  Those that begin alike are extended to the length of a passage in every
+possible way, some words to the left and the rest to the right, sorted by the words this adds,
+and compared with their neighbours.  A window is as wide as the shortest passage minus one word
+run, so every passage of that length holds a suffix and is one of its extensions.
 """
 
 from __future__ import annotations
@@ -14,16 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlens.llm.arrays import WordReader, grams, text_parts
+from chanlens.llm.arrays import WordReader, constants, grams, mix, text_parts
 from chanlens.llm.graph import settle
 from chanlens.llm.rows import packed, unpacked
 
 LEAST_WORDS = 50
 LEADING_WORDS = 25
-NEIGHBOURS = 8
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -62,19 +62,17 @@ def suffix_starts(docs: DataFrame, least_words: int = LEAST_WORDS,
 
 
 def minimisers(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
-    """Indices holding the smallest hash of some ``window`` consecutive ones of one row."""
+    """Indices of the first smallest hash among some ``window`` consecutive ones of one row."""
     if len(hashes) < window:
         return np.zeros(0, np.int64)
-    index = np.arange(len(hashes), dtype=np.uint64) & np.uint64(255)
-    packed = (hashes & ~np.uint64(255)) | index
-    least, span = packed, 1
+    least, place, span = hashes, np.arange(len(hashes), dtype=np.int32), 1
     while span < window:
         step = min(span, window - span)
+        lower = least[step:] < least[:-step]
+        place = np.where(lower, place[step:], place[:-step])
         least = np.minimum(least[:-step], least[step:])
         span += step
-    start = np.flatnonzero(row[:len(least)] == row[window - 1:])
-    ahead = (least[start].astype(np.int64) - start) & 255
-    return np.unique(start + ahead)
+    return np.unique(place[row[:len(place)] == row[window - 1:]])
 
 
 def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFrame:
@@ -113,81 +111,86 @@ def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFram
 
 
 def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int) -> DataFrame:
-    """Extend each suffix against the nearest ones above it that lie in other documents.
+    """Extend sorted suffixes to ``least_words`` in every way and compare those that begin alike.
 
-    Gives ``key, start, stop, other, later``: words, end exclusive, all of them in passages of
-    ``least_words`` or more shared with one neighbour; ``later`` if the neighbour's key is
-    lower.  The first and last suffixes of each partition come back as well, for a second call
-    that compares across partitions.
+    Gives ``key, start, stop, other, later``: words, end exclusive, that the document ``other``
+    holds as well; ``later`` if that one has a lower key.  Suffixes that begin alike may lie in
+    several batches or partitions.  For the first and last kind of each batch, the lowest holder
+    of every extension therefore comes back undecided, with the extension's hash as ``passage``
+    and the highest holder as ``other``; ``decided`` compares these across batches.
     """
     reach = least_words - leading_words
-    names = ["gram", "key", "place", "before", "after"]
-    kinds = "key long, start int, stop int, other long, later boolean, gram long, place int," \
-            " before binary, after binary"
+    names = ["key", "start", "stop", "other", "later", "passage"]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # ``carried``: the last suffix so far and those of the documents above it.
-        carried = None
         for batch in batches:
-            if not batch.num_rows:
+            if batch.num_rows:
+                yield from compared(batch)
+
+    def compared(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        n = batch.num_rows
+        gram, key, place = (batch.column(c).to_numpy() for c in ("gram", "key", "place"))
+        split = (gram == gram[0]) | (gram == gram[-1])
+        words, sums = [], []
+        for side, seed in (("before", 31), ("after", 37)):
+            found = np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(n, reach)
+            words.append(found)
+            sums.append(np.pad(np.cumsum(found * constants(reach, seed), axis=1), ((0, 0), (1, 0))))
+        first, later = np.zeros((2, n, reach + 1), bool)
+        other = np.zeros((n, reach + 1), np.int64)
+        for left in range(reach + 1):
+            right = reach - left
+            inside = np.ones(n, bool)
+            for side, count in ((0, left), (1, right)):
+                if count:
+                    inside &= words[side][:, count - 1] != 0
+            at = np.flatnonzero(inside)
+            if not len(at):
                 continue
-            rows = pa.Table.from_batches([carried, batch] if carried else [batch]).combine_chunks()
-            gram, key = rows.column("gram").to_numpy(), rows.column("key").to_numpy()
-            fresh = np.ones(len(gram), bool)
-            fresh[1:] = (gram[1:] != gram[:-1]) | (key[1:] != key[:-1])
-            if carried is None:
-                yield edge(rows.take(pa.array(np.flatnonzero(fresh)[:NEIGHBOURS])))
-            begin = np.maximum.accumulate(np.where(fresh, np.arange(len(gram)), 0))
-            yield from spans(rows, gram, key, begin, carried.num_rows if carried else 0)
-            ends = [len(gram) - 1]
-            while len(ends) <= NEIGHBOURS and begin[ends[0]]:
-                ends.insert(0, int(begin[ends[0]]) - 1)
-            carried = rows.take(pa.array(ends)).combine_chunks().to_batches()[0]
-        if carried:
-            yield edge(pa.Table.from_batches([carried]))
-
-    def spans(rows: pa.Table, gram, key, begin, old: int) -> Iterator[pa.RecordBatch]:
-        n, place = len(gram), rows.column("place").to_numpy().astype(np.int64)
-        words = [np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint32).reshape(n, reach)
-                 for side in ("before", "after")]
-        longest, other = np.full((2, 2, n), -1), np.zeros((2, n), np.int64)
-        mine, above = np.arange(old, n), np.arange(old, n)
-        for _ in range(NEIGHBOURS):
-            above = begin[above] - 1
-            found = (above >= 0) & (gram[above] == gram[mine])
-            mine, above = mine[found], above[found]
-            same = [(w[mine] == w[above]) & (w[mine] != 0) for w in words]
-            reached = [np.where(x.all(axis=1), reach, np.argmin(x, axis=1)) for x in same]
-            enough = reached[0] + reached[1] >= reach
-            for later, one, two in ((1, mine[enough], above[enough]), (0, above[enough], mine[enough])):
-                other[later, one] = key[two]
-                for side in (0, 1):
-                    np.maximum.at(longest[later, side], one, reached[side][enough])
-        for later in (0, 1):
-            at = np.flatnonzero(longest[later, 0] >= 0)
-            if not later:
-                at = at[(longest[0, :, at] > longest[1, :, at]).any(axis=1)]
-            start = place[at] - longest[later, 0, at]
-            stop = place[at] + leading_words + longest[later, 1, at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[at]), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-                 pa.array(other[later, at]), pa.array(np.full(len(at), bool(later))),
-                 *(pa.nulls(len(at), kind) for kind in (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
-                ["key", "start", "stop", "other", "later", "gram", "place", "before", "after"])
-
-    def edge(rows: pa.Table) -> pa.RecordBatch:
-        empty = [pa.nulls(len(rows), kind) for kind in (pa.int32(), pa.int32(), pa.int64(), pa.bool_())]
-        columns = {name: rows.column(name).combine_chunks() for name in names}
+            passage = mix(gram[at].view(np.uint64) + sums[0][at, left] + sums[1][at, right])
+            order = np.argsort(passage)
+            at, passage = at[order], passage[order]
+            starts = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+            sizes = np.diff(np.append(starts, len(at)))
+            low, high = (np.repeat(f.reduceat(key[at], starts), sizes) for f in (np.minimum, np.maximum))
+            is_later = low < key[at]
+            later[at, left] = is_later
+            first[at, left] = ~is_later & (high > low) & ~split[at]
+            other[at, left] = np.where(is_later, low, high)
+            open_ = np.flatnonzero(split[at] & ~is_later)
+            start = place[at[open_]] - left
+            yield spans(key[at[open_]], start, start + least_words, high[open_], None, passage[open_])
+        for chosen, is_later in ((first, False), (later, True)):
+            edges = np.diff(np.pad(chosen, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            row, least = np.nonzero(edges == 1)
+            most = np.nonzero(edges == -1)[1] - 1
+            yield spans(key[row], place[row] - most, place[row] - least + least_words,
+                        other[row, least], is_later, None)
+
+    def spans(key, start, stop, other, later: bool | None, passage) -> pa.RecordBatch:
+        n = len(key)
         return pa.RecordBatch.from_arrays(
-            [columns["key"], *empty, columns["gram"], columns["place"], columns["before"],
-             columns["after"]],
-            ["key", "start", "stop", "other", "later", "gram", "place", "before", "after"])
+            [pa.array(key), pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(other),
+             pa.nulls(n, pa.bool_()) if later is None else pa.array(np.full(n, later)),
+             pa.nulls(n, pa.int64()) if passage is None else pa.array(passage.view(np.int64))], names)
+
+    return suffixes.select("gram", "key", "place", "before", "after").mapInArrow(
+        extend, "key long, start int, stop int, other long, later boolean, passage long")
+
 
-    return suffixes.select(*names).mapInArrow(extend, kinds)
+def decided(compared: DataFrame) -> DataFrame:
+    """``key, start, stop, other, later`` of all shared words, also those shared across batches."""
+    alike = Window.partitionBy("passage")
+    undecided = (compared.where("passage is not null")
+                 .withColumn("low", F.min("key").over(alike))
+                 .withColumn("high", F.max("other").over(alike)).where("low < high"))
+    later = F.col("low") < F.col("key")
+    return compared.where("passage is null").drop("passage").union(undecided.select(
+        "key", "start", "stop", F.when(later, F.col("low")).otherwise(F.col("high")), later))
 
 
-def joined_spans(found: DataFrame, least_words: int) -> DataFrame:
-    """``key, other, repeats, cuts``: overlapping spans joined, those of ``least_words`` kept.
+def joined_spans(found: DataFrame) -> DataFrame:
+    """``key, other, repeats, cuts``: the spans of each document, overlapping ones joined.
 
     ``repeats`` are all passages of a document that another one holds too, ``cuts`` those that
     a document earlier in the order of keys holds.
@@ -204,10 +207,9 @@ def joined_spans(found: DataFrame, least_words: int) -> DataFrame:
         first = np.flatnonzero(fresh)
         last = np.append(first[1:], len(row)) - 1 if len(first) else first
         row, start, stop = row[first], start[first], reach[last] & 0xFFFFFFFF
-        long = stop - start >= least_words
-        ends = np.concatenate([[0], np.cumsum(np.bincount(row[long], minlength=rows))])
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(x[long].astype(np.int32)) for x in (start, stop)], fields=list(span)))
+            [pa.array(x.astype(np.int32)) for x in (start, stop)], fields=list(span)))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,8 +226,7 @@ def joined_spans(found: DataFrame, least_words: int) -> DataFrame:
         F.max_by("other", F.col("stop") - F.col("start")).alias("other"),
         F.collect_list(F.struct("start", "stop", "later")).alias("spans"))
     kind = "array<struct<start:int,stop:int>>"
-    return (lists.mapInArrow(join, f"key long, other long, repeats {kind}, cuts {kind}")
-            .where(F.size("repeats") > 0))
+    return lists.mapInArrow(join, f"key long, other long, repeats {kind}, cuts {kind}")
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
@@ -233,10 +234,8 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     """Passages per document key (see ``joined_spans``), and ``key, doc_id`` of all documents.
 
     A passage is a run of words, each of which lies in a run of ``least_words`` or more that
-    another document holds as well.  Where more than ``NEIGHBOURS`` documents share its
-    first words, only the nearest in order are compared, which can shorten a passage at its
-    ends, never below what those share.  Words are split at ASCII white space and compared
-    as they are.  Null and short texts hold no passages.
+    another document holds as well, however many documents share it.  Words are split at
+    ASCII white space and compared as they are.  Null and short texts hold no passages.
     """
     spark = docs.sparkSession
     starts = settle(suffix_starts(docs, least_words, leading_words))
@@ -247,13 +246,9 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     hits = (flat.join(several, "gram", "left_semi").groupBy("key")
             .agg(F.sort_array(F.collect_set("place")).alias("places")))
     suffixes = contexts(with_key(docs).join(hits, "key"), least_words, leading_words)
-    order = ["gram", "key", "place"]
-    array = (suffixes.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
-             .sortWithinPartitions(*order))
-    compared = compare_neighbours(array, least_words, leading_words)
-    edges = compared.where("gram is not null").repartition(1).sortWithinPartitions(*order)
-    found = compared.union(compare_neighbours(edges, least_words, leading_words))
-    spans = joined_spans(found.where("gram is null"), least_words)
+    array = (suffixes.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                         "gram", "key").sortWithinPartitions("gram"))
+    spans = joined_spans(decided(settle(compare_neighbours(array, least_words, leading_words))))
     return spans, starts.select("key", "doc_id").distinct()
 
 

@@ -1,9 +1,45 @@
 """Passages shared between documents: planted ones are found and cut once, others stay."""
 
+import random
+
+import pytest
+
 from chanlens.llm import repeats
 from tests.llm.conftest import prose
 
 
+def covered(words: list[str], size: int, known: set) -> set[int]:
+    """Places of all words that lie in a run of ``size`` words out of ``known``."""
+    return {at + k for at in range(len(words) - size + 1) if tuple(words[at:at + size]) in known
+            for k in range(size)}
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 7])
+def test_frequent_words_hide_no_passage(spark, batch_rows):
+    """Few different words and many documents: every run is compared with all others."""
+    draw, size = random.Random(5), 8
+    phrases = [draw.choices("abc", k=12) for _ in range(6)]
+    texts = {i: sum((draw.choices("abc", k=draw.randint(0, 9)) + draw.choice(phrases)
+                     for _ in range(draw.randint(0, 4))), []) for i in range(120)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        spans, ids = repeats.shared_passages(docs, least_words=size, leading_words=3)
+        found = {r["doc_id"]: r for r in spans.join(ids, "key").collect()}
+        keys = {r["doc_id"]: r["key"] for r in ids.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    runs = {i: {tuple(w[at:at + size]) for at in range(len(w) - size + 1)} for i, w in texts.items()}
+    for i, words in texts.items():
+        others = set().union(*(runs[j] for j in texts if j != i))
+        earlier = set().union(*(runs[j] for j in texts if j != i and keys[j] < keys[i]))
+        for name, known in (("repeats", others), ("cuts", earlier)):
+            spans = found[i][name] if i in found else []
+            assert {k for s in spans for k in range(*s)} == covered(words, size, known)
+
+
 def test_planted_passages_are_found_exactly_and_one_copy_stays(spark):
     passage, short = prose(1, 60), prose(2, 49)
     words = {i: prose(100 + i, 80) for i in range(12)}
