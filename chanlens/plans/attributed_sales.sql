@@ -1,104 +1,3 @@
 -- Kept July 2023 sale rows with their channel label.
-WITH conformed AS (
-    SELECT 'hotel' AS vertical, booking_id AS order_id, registered_date AS sold_at,
-           CAST(registered_date AS DATE) AS day, tag, lower(discount_code) AS code,
-           CASE WHEN CAST(discount_code_value AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_code_value END AS discount,
-           CASE WHEN CAST(room_nights AS VARCHAR) LIKE '%nan' THEN NULL ELSE room_nights END AS units, utm_campaign AS utm,
-           channel AS sales_channel, CAST(NULL AS VARCHAR) AS status, mobile AS phone,
-           CAST(NULL AS BOOLEAN) AS new_user, CAST(NULL AS BOOLEAN) AS fulfilled,
-           strftime(registered_date, '%Y-%m-%d %H:%M:%S.%f') AS raw_time
-    FROM hotel_bookings
-    UNION ALL
-    SELECT 'flight', invoice_id, created_date, CAST(created_date AS DATE), discount_code_tag,
-           lower(discount_code), CASE WHEN CAST(discount_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_amount END, CAST(ticket_count AS DOUBLE), utm_campaign,
-           channel, invoice_status, mobile, is_new_user_total, NULL,
-           strftime(created_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM flight_invoices
-    UNION ALL
-    SELECT 'bus', book_id, pay_at, CAST(pay_at AS DATE), discount_code_tag, lower(discount_code),
-           CASE WHEN CAST(discount_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_amount END, CAST(number_of_seats_per_book AS DOUBLE), utm_tag, NULL,
-           ticket_status, NULL, NULL, NULL, strftime(pay_at, '%Y-%m-%d %H:%M:%S.%f')
-    FROM bus_bookings
-    UNION ALL
-    SELECT 'int_flight', refrence_no, booking_date, CAST(booking_date AS DATE), discount_code_tag,
-           lower(discount_name), CASE WHEN CAST(order_voucher_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE order_voucher_amount END, 1.0, NULL, NULL, NULL, phone_number,
-           NULL, NULL, strftime(booking_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM intflight_tickets
-    UNION ALL
-    SELECT 'int_hotel', booking_id, registered_date, CAST(registered_date AS DATE), tag,
-           lower(discount_code), CASE WHEN CAST(discount_value AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_value END,
-           CASE WHEN CAST(room_nights AS VARCHAR) LIKE '%nan' THEN NULL ELSE room_nights END, NULL, channel, NULL, mobile, NULL,
-           fulfilled, strftime(registered_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM inthotel_bookings
-    UNION ALL
-    SELECT 'train', order_id,
-           TRY_CAST(replace(regexp_extract(paid_at,
-               '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?', 0),
-               'T', ' ') AS TIMESTAMP),
-           TRY_CAST(substr(paid_at, 1, 10) AS DATE), NULL, lower(discount_code),
-           CASE WHEN CAST(discount_price AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_price END,
-           1 + coalesce(empty_seat_fraction_per_route, 0.0), NULL, NULL, NULL, mobile_number,
-           NULL, NULL, paid_at
-    FROM train_tickets
-),
-lookup AS (
-    SELECT substr(lower(discountcode), 1, 5) AS prefix, arg_max(discountcategory, seq) AS category
-    FROM voucher_codes GROUP BY 1
-), tagged AS (
-    SELECT c.* REPLACE (CASE WHEN c.vertical = 'train' THEN l.category ELSE c.tag END AS tag)
-    FROM conformed c
-    LEFT JOIN lookup l ON c.vertical = 'train' AND substr(c.code, 1, 5) = l.prefix
-),
-kept AS (
-    SELECT *,
-           translate(coalesce(tag, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                     'abcdefghijklmnopqrstuvwxyz') AS t,
-           coalesce(regexp_full_match(utm, '\p{Nd}+'), FALSE) AS paid
-    FROM tagged
-    WHERE (vertical = 'hotel' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'telesales', 'pwa', 'mobile-carrier') AND sold_at BETWEEN TIMESTAMP '2023-07-01 00:00:00' AND TIMESTAMP '2023-07-31 00:00:00')
-       OR (vertical = 'flight' AND status = 'issue-succeeded' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'unknown') AND sold_at BETWEEN TIMESTAMP '2023-07-01 00:00:00' AND TIMESTAMP '2023-07-31 00:00:00')
-       OR (vertical = 'bus' AND status IS DISTINCT FROM 'FAILED')
-       OR (vertical = 'int_flight' AND order_id IS NOT NULL)
-       OR vertical = 'int_hotel'
-       OR (vertical = 'train' AND day BETWEEN DATE '2023-07-01' AND DATE '2023-07-31')
-),
-attributed AS (
-    SELECT *, CASE
-           WHEN vertical = 'hotel' THEN CASE
-               WHEN contains(t, 'affiliate-guarantee') THEN 'guarantee_affiliate'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'guarantee') AND paid THEN 'guarantee_adwords'
-               WHEN contains(t, 'guarantee') THEN 'guarantee_organic'
-               WHEN contains(t, 'cross') THEN 'cross_sell'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-           WHEN vertical = 'flight' OR vertical = 'bus' THEN CASE
-               WHEN vertical = 'bus' AND code IS NULL THEN 'organic'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-           WHEN vertical = 'int_flight' OR vertical = 'train' THEN CASE
-               WHEN code IS NULL THEN 'organic'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'journey') THEN 'crm'
-               ELSE 'other_voucher' END
-           ELSE CASE
-               WHEN discount = 0 THEN 'organic'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN starts_with(coalesce(code, ''), 'slih') AND code IS NOT NULL THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-       END AS label,
-           ((vertical = 'hotel' AND paid AND (code IS NULL
-              OR (contains(t, 'guarantee') AND NOT contains(t, 'affiliate-guarantee'))))
-        OR (vertical = 'flight' AND paid)) AS in_cohort
-    FROM kept
-)
+WITH {conformed_exports}, {train_tags}, {kept_sales}, {channel_labels}
 SELECT vertical, order_id, sold_at, day, tag, code, discount, units, label FROM attributed

@@ -1,231 +1,3 @@
 -- The July 2023 brand block.
-WITH conformed AS (
-    SELECT 'hotel' AS vertical, booking_id AS order_id, registered_date AS sold_at,
-           CAST(registered_date AS DATE) AS day, tag, lower(discount_code) AS code,
-           CASE WHEN CAST(discount_code_value AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_code_value END AS discount,
-           CASE WHEN CAST(room_nights AS VARCHAR) LIKE '%nan' THEN NULL ELSE room_nights END AS units, utm_campaign AS utm,
-           channel AS sales_channel, CAST(NULL AS VARCHAR) AS status, mobile AS phone,
-           CAST(NULL AS BOOLEAN) AS new_user, CAST(NULL AS BOOLEAN) AS fulfilled,
-           strftime(registered_date, '%Y-%m-%d %H:%M:%S.%f') AS raw_time
-    FROM hotel_bookings
-    UNION ALL
-    SELECT 'flight', invoice_id, created_date, CAST(created_date AS DATE), discount_code_tag,
-           lower(discount_code), CASE WHEN CAST(discount_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_amount END, CAST(ticket_count AS DOUBLE), utm_campaign,
-           channel, invoice_status, mobile, is_new_user_total, NULL,
-           strftime(created_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM flight_invoices
-    UNION ALL
-    SELECT 'bus', book_id, pay_at, CAST(pay_at AS DATE), discount_code_tag, lower(discount_code),
-           CASE WHEN CAST(discount_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_amount END, CAST(number_of_seats_per_book AS DOUBLE), utm_tag, NULL,
-           ticket_status, NULL, NULL, NULL, strftime(pay_at, '%Y-%m-%d %H:%M:%S.%f')
-    FROM bus_bookings
-    UNION ALL
-    SELECT 'int_flight', refrence_no, booking_date, CAST(booking_date AS DATE), discount_code_tag,
-           lower(discount_name), CASE WHEN CAST(order_voucher_amount AS VARCHAR) LIKE '%nan' THEN NULL ELSE order_voucher_amount END, 1.0, NULL, NULL, NULL, phone_number,
-           NULL, NULL, strftime(booking_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM intflight_tickets
-    UNION ALL
-    SELECT 'int_hotel', booking_id, registered_date, CAST(registered_date AS DATE), tag,
-           lower(discount_code), CASE WHEN CAST(discount_value AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_value END,
-           CASE WHEN CAST(room_nights AS VARCHAR) LIKE '%nan' THEN NULL ELSE room_nights END, NULL, channel, NULL, mobile, NULL,
-           fulfilled, strftime(registered_date, '%Y-%m-%d %H:%M:%S.%f')
-    FROM inthotel_bookings
-    UNION ALL
-    SELECT 'train', order_id,
-           TRY_CAST(replace(regexp_extract(paid_at,
-               '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?', 0),
-               'T', ' ') AS TIMESTAMP),
-           TRY_CAST(substr(paid_at, 1, 10) AS DATE), NULL, lower(discount_code),
-           CASE WHEN CAST(discount_price AS VARCHAR) LIKE '%nan' THEN NULL ELSE discount_price END,
-           1 + coalesce(empty_seat_fraction_per_route, 0.0), NULL, NULL, NULL, mobile_number,
-           NULL, NULL, paid_at
-    FROM train_tickets
-),
-lookup AS (
-    SELECT substr(lower(discountcode), 1, 5) AS prefix, arg_max(discountcategory, seq) AS category
-    FROM voucher_codes GROUP BY 1
-), tagged AS (
-    SELECT c.* REPLACE (CASE WHEN c.vertical = 'train' THEN l.category ELSE c.tag END AS tag)
-    FROM conformed c
-    LEFT JOIN lookup l ON c.vertical = 'train' AND substr(c.code, 1, 5) = l.prefix
-),
-kept AS (
-    SELECT *,
-           translate(coalesce(tag, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                     'abcdefghijklmnopqrstuvwxyz') AS t,
-           coalesce(regexp_full_match(utm, '\p{Nd}+'), FALSE) AS paid
-    FROM tagged
-    WHERE (vertical = 'hotel' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'telesales', 'pwa', 'mobile-carrier') AND sold_at BETWEEN TIMESTAMP '2023-07-01 00:00:00' AND TIMESTAMP '2023-07-31 00:00:00')
-       OR (vertical = 'flight' AND status = 'issue-succeeded' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'unknown') AND sold_at BETWEEN TIMESTAMP '2023-07-01 00:00:00' AND TIMESTAMP '2023-07-31 00:00:00')
-       OR (vertical = 'bus' AND status IS DISTINCT FROM 'FAILED')
-       OR (vertical = 'int_flight' AND order_id IS NOT NULL)
-       OR vertical = 'int_hotel'
-       OR (vertical = 'train' AND day BETWEEN DATE '2023-07-01' AND DATE '2023-07-31')
-),
-attributed AS (
-    SELECT *, CASE
-           WHEN vertical = 'hotel' THEN CASE
-               WHEN contains(t, 'affiliate-guarantee') THEN 'guarantee_affiliate'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'guarantee') AND paid THEN 'guarantee_adwords'
-               WHEN contains(t, 'guarantee') THEN 'guarantee_organic'
-               WHEN contains(t, 'cross') THEN 'cross_sell'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-           WHEN vertical = 'flight' OR vertical = 'bus' THEN CASE
-               WHEN vertical = 'bus' AND code IS NULL THEN 'organic'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-           WHEN vertical = 'int_flight' OR vertical = 'train' THEN CASE
-               WHEN code IS NULL THEN 'organic'
-               WHEN contains(t, 'loyalty') THEN 'loyalty'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'journey') THEN 'crm'
-               ELSE 'other_voucher' END
-           ELSE CASE
-               WHEN discount = 0 THEN 'organic'
-               WHEN contains(t, 'affiliate') THEN 'affiliate'
-               WHEN contains(t, 'campaign') THEN 'campaign'
-               WHEN contains(t, 'journey') THEN 'crm'
-               WHEN starts_with(coalesce(code, ''), 'slih') AND code IS NOT NULL THEN 'loyalty'
-               WHEN code IS NOT NULL THEN 'other_voucher' ELSE 'organic' END
-       END AS label,
-           ((vertical = 'hotel' AND paid AND (code IS NULL
-              OR (contains(t, 'guarantee') AND NOT contains(t, 'affiliate-guarantee'))))
-        OR (vertical = 'flight' AND paid)) AS in_cohort
-    FROM kept
-),
-checked_ledger AS (
-    SELECT entry_date, action_in_channels, product,
-           regexp_replace(regexp_replace(cost_tt, ',', '', 'g'), '^\s+|\s+$', '', 'g') AS cost_text,
-           regexp_replace(entry_date, '\s', '', 'g') = '' OR regexp_replace(cost_tt, '\s', '', 'g') = '' AS blank
-    FROM spend_ledger
-), typed AS (
-    SELECT CAST(entry_date AS DATE) AS day, action_in_channels AS action, product,
-           CAST(cost_text AS DECIMAL(20, 2)) AS cost
-    FROM checked_ledger
-    WHERE NOT blank
-      AND regexp_full_match(entry_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-      AND TRY_CAST(entry_date AS DATE) IS NOT NULL
-      AND regexp_full_match(cost_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-), spend AS (
-    SELECT t.product, m.channel_type AS channel, 10 * sum(t.cost) AS cost
-    FROM typed t JOIN channel_map m ON t.action = m.action_in_channels
-    WHERE t.day BETWEEN DATE '2023-07-01' AND DATE '2023-07-31'
-    GROUP BY t.product, m.channel_type
-), panel AS (
-    SELECT vertical, sum(conversions) AS p FROM panel_orders
-    WHERE day BETWEEN DATE '2023-07-01' AND DATE '2023-07-31' GROUP BY vertical
-),
-per_order AS (
-    SELECT vertical, label, order_id,
-           sum(DISTINCT CAST(discount AS DECIMAL(20, 2))) AS once,
-           sum(CAST(discount AS DECIMAL(20, 2))) AS per_row, sum(units) AS units
-    FROM attributed GROUP BY ALL
-), lab AS (
-    SELECT vertical, label, count(order_id) AS orders, sum(units) AS units,
-           CASE WHEN vertical IN ('int_flight', 'train') THEN coalesce(sum(once), 0)
-                WHEN vertical = 'hotel' THEN 10 * coalesce(sum(per_row), 0)
-                ELSE coalesce(sum(per_row), 0) END AS d
-    FROM per_order GROUP BY vertical, label
-), tot AS (
-    SELECT vertical, count(DISTINCT order_id) AS orders, sum(units) AS units,
-           count(DISTINCT order_id) FILTER (WHERE in_cohort) AS c_orders,
-           coalesce(sum(units) FILTER (WHERE in_cohort), 0.0) AS c_units
-    FROM attributed GROUP BY vertical
-), lines AS (
-    SELECT * FROM (VALUES ('hotel', 'hotel', 'Domestic Hotel', 0),
-                          ('flight', 'flight', 'Domestic Flight', 1), ('bus', 'bus', 'Bus', 2),
-                          ('int_flight', 'int_flight', 'Int. Flight', 3),
-                          ('int_hotel', 'Inthotel', 'Int. Hotel', 4), ('train', 'train', 'Train', 5),
-                          ('brand', 'brand', 'Brand', 6)) v(k, name, product, vpos)
-), layouts AS (
-    SELECT * FROM (VALUES ('long', 'adwords', 0), ('long', 'loyalty', 1), ('long', 'crm', 2), ('long', 'campaign', 3), ('long', 'affiliate', 4), ('long', 'cross_sell', 5), ('long', 'other_voucher', 6), ('long', 'other', 7), ('long', 'pr', 8), ('long', 'sms', 9), ('long', 'social', 10), ('long', 'display', 11), ('long', 'seo', 12), ('long', 'offline', 13), ('long', 'total', 14), ('short', 'adwords', 0), ('short', 'loyalty', 1), ('short', 'crm', 2), ('short', 'campaign', 3), ('short', 'affiliate', 4), ('short', 'other_voucher', 5), ('short', 'display', 6), ('short', 'sms', 7), ('short', 'seo', 8), ('short', 'pr', 9), ('short', 'social', 10), ('short', 'other', 11), ('short', 'total', 12), ('short', 'offline', 13)) v(layout, channel, cpos)
-), grid AS (
-    SELECT l.*, c.channel, c.cpos
-    FROM lines l JOIN layouts c
-      ON c.layout = CASE WHEN l.k IN ('train', 'brand') THEN 'short' ELSE 'long' END
-), cells AS (
-    SELECT g.*, coalesce(s.cost, 0) AS s_cost, coalesce(lb.d, 0) AS d_cost,
-           coalesce(lb.orders, 0) AS o, coalesce(lb.units, 0.0) AS u, coalesce(p.p, 0) AS pn,
-           coalesce(t.orders, 0) AS ot, coalesce(t.units, 0.0) AS ut,
-           CASE WHEN g.k IN ('hotel', 'flight') THEN t.c_units / nullif(t.c_orders, 0)
-                ELSE coalesce(t.units, 0.0) / nullif(coalesce(t.orders, 0), 0) END AS basket,
-           g.k = 'brand' OR (g.channel = 'cross_sell' AND g.k <> 'hotel') AS blank_row
-    FROM grid g
-    LEFT JOIN spend s ON s.product = g.product AND s.channel = g.channel
-    LEFT JOIN lab lb ON lb.vertical = g.k
-                    AND lb.label = CASE WHEN g.channel = 'other' THEN 'organic' ELSE g.channel END
-    LEFT JOIN panel p ON p.vertical = g.k
-    LEFT JOIN tot t ON t.vertical = g.k
-), measured AS (
-    SELECT *,
-           CASE WHEN k = 'brand' THEN CASE WHEN channel IN ('display', 'sms', 'seo', 'pr', 'social',
-                                                            'offline') THEN s_cost
-                                           WHEN channel = 'other' THEN 0 END
-                WHEN blank_row OR channel = 'total' THEN NULL
-                WHEN channel = 'affiliate' THEN d_cost + s_cost
-                WHEN channel IN ('loyalty', 'crm', 'campaign', 'cross_sell', 'other_voucher')
-                    THEN d_cost
-                WHEN channel = 'other' THEN 0
-                ELSE s_cost END AS b0,
-           CASE WHEN blank_row OR channel = 'offline' THEN NULL
-                WHEN channel = 'adwords' THEN pn
-                WHEN channel IN ('pr', 'sms', 'social', 'display', 'seo') THEN 0
-                WHEN channel = 'total' THEN ot
-                ELSE o END AS orders,
-           CASE WHEN blank_row OR channel = 'offline' THEN NULL
-                WHEN channel = 'adwords' THEN pn * basket
-                WHEN channel IN ('pr', 'sms', 'social', 'display', 'seo') THEN 0.0
-                WHEN channel = 'total' THEN ut
-                ELSE u END AS units
-    FROM cells
-), budgeted AS (
-    SELECT *,
-           CASE WHEN channel = 'total'
-                THEN sum(CASE WHEN channel <> 'total' THEN b0 END) OVER (PARTITION BY k)
-                ELSE b0 END AS budget,
-           coalesce(sum(CASE WHEN channel = 'offline' THEN b0 END) OVER (PARTITION BY k), 0)
-               AS offline_budget
-    FROM measured
-), ratios AS (
-    SELECT *,
-           CAST(CASE WHEN channel = 'total' AND k IN ('hotel', 'flight')
-                     THEN budget - offline_budget ELSE budget END AS DOUBLE) AS num,
-           k = 'train' OR (k = 'int_hotel' AND channel <> 'total') AS zero_guard,
-           blank_row OR channel = 'offline' AS no_ratio,
-           channel IN ('pr', 'sms', 'social', 'display', 'seo', 'other') AS fixed_zero
-    FROM budgeted
-), report AS (
-    SELECT vpos, cpos, k, name AS vertical, channel,
-           CAST(budget AS DOUBLE) AS budget, CAST(orders AS BIGINT) AS orders,
-           CAST(units AS DOUBLE) AS units,
-           CASE WHEN no_ratio THEN NULL WHEN fixed_zero THEN 0.0
-                WHEN orders = 0 THEN CASE WHEN zero_guard OR (channel = 'other_voucher'
-                                               AND k IN ('hotel', 'flight', 'bus')) THEN 0.0 END
-                ELSE num / orders END AS cpo,
-           CASE WHEN no_ratio THEN NULL WHEN fixed_zero THEN 0.0
-                WHEN units = 0 THEN CASE WHEN zero_guard THEN 0.0 END
-                ELSE num / units END AS cpt,
-           CASE WHEN no_ratio THEN NULL
-                WHEN channel IN ('pr', 'sms', 'social', 'display', 'seo') THEN 0.0
-                WHEN ot = 0 THEN CASE WHEN k = 'train' THEN 0.0 END
-                ELSE CAST(orders AS DOUBLE) / ot END AS order_share
-    FROM ratios
-), final AS (
-    SELECT vpos, cpos, vertical, channel,
-           CASE WHEN k = 'train' THEN coalesce(budget, 0.0) ELSE budget END AS budget,
-           CASE WHEN k = 'train' THEN coalesce(orders, 0) ELSE orders END AS orders,
-           CASE WHEN k = 'train' THEN coalesce(units, 0.0) ELSE units END AS units,
-           CASE WHEN k = 'train' THEN coalesce(cpo, 0.0) ELSE cpo END AS cpo,
-           CASE WHEN k = 'train' THEN coalesce(cpt, 0.0) ELSE cpt END AS cpt,
-           CASE WHEN k = 'train' THEN coalesce(order_share, 0.0) ELSE order_share END AS order_share
-    FROM report
-)
+WITH {conformed_exports}, {train_tags}, {kept_sales}, {channel_labels}, {typed_ledger}, {spend_and_panel}, {report_cells}
 SELECT vertical, channel, budget, orders, units, cpo, cpt, order_share FROM final WHERE vertical = 'brand'
