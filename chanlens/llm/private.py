@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -84,9 +84,9 @@ def only_digits(text: str) -> str:
 
 
 def candidates(text: str) -> list[Span]:
-    """All spans that some pattern proposes; others give way where they meet a basic one."""
+    """All spans that some pattern proposes, also where they overlap."""
     found = [Span("email", s, e, True) for s, e in emails(text)]
-    extra = []
+    extra, local = [], []
     for stretch in DIGITS.finditer(text):
         low, high = stretch.span()
         if high - low < 7:
@@ -104,35 +104,41 @@ def candidates(text: str) -> list[Span]:
         for m in PHONE.finditer(text, low, high):
             if 9 <= len(only_digits(m[0])) <= 15:
                 found.append(Span("phone", *m.span(), True))
-        extra += [Span("phone", *m.span(), False) for m in LOCAL_PHONE.finditer(text, low, high)]
+        local += [Span("phone", *m.span(), False) for m in LOCAL_PHONE.finditer(text, low, high)]
         extra += [Span("national_id", *m.span(), False) for m in NATIONAL_ID.finditer(text, low, high)]
     extra += [Span("bank_account", *m.span(), False) for m in ACCOUNT.finditer(text)]
     extra += [Span("secret", *m.span(1), False) for m in SECRET.finditer(text)]
-    found.sort(key=order)
-    return sorted(found + without_overlap(extra, found), key=order) if extra else found
+    if local:  # the end of an international number is no number of its own
+        extra += outermost([s for s in found if s.kind == "phone"] + local)
+    return sorted(found + extra, key=order)
 
 
 def order(span: Span) -> tuple[int, int]:
     return span.start, KINDS.index(span.kind)
 
 
-def without_overlap(extra: list[Span], found: list[Span]) -> list[Span]:
-    """The spans of ``extra`` that touch neither one of ``found`` nor an earlier one of their own."""
-    taken = [(s.start, s.end, 0) for s in found] + [(s.start, s.end, s) for s in extra]
+def outermost(spans: list[Span]) -> list[Span]:
+    """The added spans that do not lie within another one of ``spans``.
+
+    Spans that overlap in part all stay, so no character is left uncovered.  Of equal spans a
+    secret gives way, as its pattern says least.
+    """
     kept, reach = [], -1
-    later = iter(sorted(s.start for s in found))
-    following = next(later, len(LOCAL_PART) + 10 ** 18)
-    for start, end, span in sorted(taken, key=lambda x: x[:2]):
-        while following < start:
-            following = next(later, 10 ** 18)
-        if span and start >= reach and end <= following:
-            kept.append(span)
-            reach = end
-        elif not span:
-            reach = max(reach, end)
+    for span in sorted(spans, key=lambda s: (s.start, -s.end, not s.basic, s.kind == "secret")):
+        if span.end > reach:
+            reach = span.end
+            if not span.basic:
+                kept.append(span)
     return kept
 
 
+def reported(text: str, real: Callable[[str, Span], bool]) -> list[Span]:
+    """The basic spans and, of those added ones that are ``real``, the outermost."""
+    spans = candidates(text)
+    added = outermost([s for s in spans if not s.basic and real(text, s)])
+    return sorted([s for s in spans if s.basic] + added, key=order)
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses, read outwards from each ``@`` so that long words cost no more."""
     done, at = 0, text.find("@")
@@ -255,7 +261,7 @@ def tagged(rows: DataFrame, model: SpanModel, masked: bool = False) -> DataFrame
             out = []
             for value in batch.column("text"):
                 text = value.as_py()
-                spans = [s for s in candidates(text or "") if s.basic or real(text, s)]
+                spans = reported(text or "", real)
                 out.append(mask(text, spans) if masked else [s._asdict() for s in spans])
             kind = pa.string() if masked else pa.list_(pa.struct(
                 [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("basic", pa.bool_())]))
