@@ -40,7 +40,16 @@ GROUPED = re.compile(r"(?<![0-9])(?:[0-9]{12,19}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?!
 LOCAL_PHONE = re.compile(r"(?<![0-9])[0-9]{3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-SECRET = re.compile(r"[=:]\s{0,2}[\"']?([A-Za-z0-9_+/=.-]{16,512})")
+# Keys of any length: after a sign or the word that sends them, after a sign inside a longer
+# value such as a link, and wherever a word begins like a key.
+# Each pattern stands by texts of which it needs one, as those are found much faster.
+SECRETS = [
+    ("=:", re.compile(r"[=:]\s{0,2}[ \t]*+[\"']?([A-Za-z0-9_+/=.-]{16,}+)")),
+    ("=", re.compile(r"=(?=([A-Za-z0-9_+/.-]{16,}+=*+))")),
+    (["earer", "EARER"], re.compile(r"\b[Bb](?:earer|EARER)\s[ \t]*+[\"']?([A-Za-z0-9_+/=.-]{16,}+)")),
+    (["sk_", "sk-", "pk_", "pk-", "gho_", "ghp_", "ghs_", "ghu_", "AKIA", "eyJ"], re.compile(
+        r"(?<![A-Za-z0-9])((?:[sp]k[_-]|gh[opsu]_|AKIA|eyJ)[A-Za-z0-9_+/=.-]{12,}+)")),
+]
 # Words that announce each kind.
 WORDS = {
     "email": "mail email e-mail contact write",
@@ -107,7 +116,9 @@ def candidates(text: str) -> list[Span]:
         local += [Span("phone", *m.span(), False) for m in LOCAL_PHONE.finditer(text, low, high)]
         extra += [Span("national_id", *m.span(), False) for m in NATIONAL_ID.finditer(text, low, high)]
     extra += [Span("bank_account", *m.span(), False) for m in ACCOUNT.finditer(text)]
-    extra += [Span("secret", *m.span(1), False) for m in SECRET.finditer(text)]
+    extra += [Span("secret", *ends, False) for ends in {
+        m.span(1) for parts, pattern in SECRETS if any(part in text for part in parts)
+        for m in pattern.finditer(text)}]
     if local:  # the end of an international number is no number of its own
         extra += outermost([s for s in found if s.kind == "phone"] + local)
     return sorted(found + extra, key=order)
