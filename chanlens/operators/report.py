@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from chanlens.functions.ratios import safe_ratio
 from chanlens.operators.joins import join_keys
 from chanlens.operators.measures import MONEY, block_measures, measures
+from chanlens.sources.sinks import in_one_file
 from chanlens.profiles import (
     BRAND_LABEL, BRAND_LAYOUT, BRAND_PRODUCT, BRAND_SPEND_CHANNELS, CHANNEL_LABEL, PROFILES,
     REPORT_ORDER, ZERO_ORDER_CHANNELS, Period,
@@ -197,4 +198,4 @@ def ordered_report(report: DataFrame, with_period: bool = False) -> DataFrame:
     """Report rows in the written order: lines in report order, channels in layout order."""
     keys = (["period"] if with_period else []) + ["vertical_pos", "channel_pos"]
     cols = (["period"] if with_period else []) + list(REPORT_COLUMNS)
-    return report.orderBy(*keys).select(*cols)
+    return in_one_file(report, *keys).select(*cols)

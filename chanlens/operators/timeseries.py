@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,16 +64,22 @@ def _status(days, missing, nulls) -> F.Column:
             .when(days < MIN_DAYS, "short").otherwise("ok"))
 
 
-def series_profile(loaded: DataFrame, start=None) -> DataFrame:
-    """Per series: span, days present, missing and null days, status, and units since start."""
-    aggs = [F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-            F.count(F.lit(1)).alias("days"),
-            F.count_if(F.col("units").isNull()).alias("null_days")]
+def series_profile(loaded: DataFrame, start=None, kept: Column | None = None) -> DataFrame:
+    """Per series: span, days present, missing and null days, status, and units since start.
+
+    With ``kept`` only the rows that it holds for count; a series without any has no days and
+    is short.
+    """
+    kept = F.lit(True) if kept is None else kept
+    aggs = [F.min(F.when(kept, F.col("day"))).alias("first_day"),
+            F.max(F.when(kept, F.col("day"))).alias("last_day"),
+            F.count_if(kept).alias("days"),
+            F.count_if(kept & F.col("units").isNull()).alias("null_days")]
     if start is not None:
-        aggs.append(F.coalesce(F.sum(F.when(F.col("day") >= F.lit(start), F.col("units"))),
+        aggs.append(F.coalesce(F.sum(F.when(kept & (F.col("day") >= F.lit(start)), F.col("units"))),
                                F.lit(0.0)).alias("actual_to_date"))
     prof = loaded.groupBy("series").agg(*aggs)
-    missing = F.datediff("last_day", "first_day") + 1 - F.col("days")
+    missing = F.coalesce(F.datediff("last_day", "first_day") + 1 - F.col("days"), F.lit(0))
     return (prof.withColumn("missing_days", missing.cast("long"))
             .withColumn("status", _status(F.col("days"), F.col("missing_days"),
                                           F.col("null_days"))))
@@ -182,8 +188,11 @@ def ar_drift_least_squares(components: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("d_prev").isNotNull(), resid * resid)).alias("sigma2")))
 
 
-def series_forecast(fits: DataFrame, h: int = 10) -> DataFrame:
-    """h-step forecasts from the fits: drift path + AR term + last weekly cycle."""
+def series_forecast(fits: DataFrame, h: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """h-step forecasts from the fits: drift path + AR term + last weekly cycle.
+
+    Columns of the fits named in ``keep`` follow the series.
+    """
     k = F.col("step")
     ar = F.when(F.col("phi") == 0, F.lit(0.0)).otherwise(
         (F.col("d_last") - F.col("mu")) * F.col("phi") * (1 - F.pow(F.col("phi"), k))
@@ -191,7 +200,7 @@ def series_forecast(fits: DataFrame, h: int = 10) -> DataFrame:
     season = F.element_at("season_tail", ((k - 1) % F.size("season_tail")) + 1)
     steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"))
     return steps.select(
-        "series", F.col("step").cast("int").alias("step"),
+        "series", *keep, F.col("step").cast("int").alias("step"),
         F.date_add("last_day", F.col("step")).alias("day"),
         (F.col("z_last") + k * F.col("mu") + ar + season).alias("forecast"))
 
@@ -213,22 +222,80 @@ def forecast_summary(loaded: DataFrame, start, h: int = 10,
     return summary_from_forecast(series_profile(loaded, start), forecast, truncated_groups)
 
 
+def _projected(truncated_groups: tuple[str, ...]) -> Column:
+    """Actuals plus forecast, each truncated first for series of ``truncated_groups``."""
+    truncated = F.substring_index(F.col("series"), "/", 1).isin(list(truncated_groups))
+    return F.when(truncated, _truncate(F.col("actual_to_date")) + _truncate(F.col("forecast_sum"))
+                  ).otherwise(F.col("actual_to_date") + F.col("forecast_sum"))
+
+
 def summary_from_forecast(profile: DataFrame, forecast: DataFrame,
-                          truncated_groups: tuple[str, ...] = ("flight",)) -> DataFrame:
-    """Summary rows from a series profile (with actual_to_date) and forecast rows."""
-    prof = profile.select("series", "actual_to_date", "status")
+                          truncated_groups: tuple[str, ...] = ("flight",),
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Summary rows from a series profile (with actual_to_date) and forecast rows.
+
+    Columns of the profile named in ``keep`` follow the series.
+    """
+    prof = profile.select("series", *keep, "actual_to_date", "status")
     sums = forecast.groupBy("series").agg(F.sum("forecast").alias("forecast_sum"))
     joined = prof.join(sums, "series", "left")
-    group = F.substring_index(F.col("series"), "/", 1)
-    truncated = group.isin(list(truncated_groups))
     ok = F.col("status") == "ok"
-    projected = F.when(truncated, _truncate(F.col("actual_to_date"))
-                       + _truncate(F.col("forecast_sum"))
-                       ).otherwise(F.col("actual_to_date") + F.col("forecast_sum"))
     return joined.select(
-        "series", "actual_to_date",
+        "series", *keep, "actual_to_date",
         F.when(ok, F.col("forecast_sum")).alias("forecast_sum"),
-        F.when(ok, projected).alias("projected"), "status")
+        F.when(ok, _projected(truncated_groups)).alias("projected"), "status")
+
+
+def forecast_after_cutoffs(loaded: DataFrame, start, h: int = 10,
+                           truncated_groups: tuple[str, ...] = ("flight",),
+                           settings: StlSettings = DEFAULT_STL) -> DataFrame:
+    """``forecast_summary`` from each series' ``cutoff`` day on (a null one keeps all its days).
+
+    Earlier days count nowhere, not even in the actuals.  ``train_from`` and ``train_days`` say
+    what was left; a series left empty is short and gets no forecast.
+    """
+    kept = F.col("cutoff").isNull() | (F.col("day") >= F.col("cutoff"))
+    profile = (series_profile(loaded, start, kept)
+               .withColumnsRenamed({"first_day": "train_from", "days": "train_days"}))
+    recent = loaded.where(kept).select("series", "day", "units")
+    forecast = series_forecast(arima_drift_fit(recent, settings), h)
+    return summary_from_forecast(profile, forecast, truncated_groups,
+                                 keep=("train_from", "train_days"))
+
+
+def error_of_sum(phi: Column, sigma2: Column, h: int) -> Column:
+    """Standard deviation of the summed errors of forecasts 1 to ``h``, from future shocks alone.
+
+    A shock moves the difference of its own day by itself and later ones by powers of phi, so
+    i days on it has moved the level by 1 + phi + ... + phi^i.  Added up over the days that are
+    left, that is its weight in the total.
+    """
+    start = F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("weight"),
+                     F.lit(0.0).alias("squares"))
+
+    def one_day_more(state: Column, _: Column) -> Column:
+        level = 1 + phi * state["level"]
+        weight = state["weight"] + level
+        return F.struct(level.alias("level"), weight.alias("weight"),
+                        (state["squares"] + weight * weight).alias("squares"))
+
+    squares = F.aggregate(F.sequence(F.lit(1), F.lit(h)), start, one_day_more, lambda s: s["squares"])
+    return F.sqrt(sigma2 * squares)
+
+
+def projection_range(loaded: DataFrame, start, h: int = 10, deviations: float = 1.96,
+                     truncated_groups: tuple[str, ...] = ("flight",),
+                     settings: StlSettings = DEFAULT_STL) -> DataFrame:
+    """The projected total of every regular series with a range of ``deviations`` around it."""
+    fits = (arima_drift_fit(loaded, settings)
+            .withColumn("sd", error_of_sum(F.col("phi"), F.col("sigma2"), h)))
+    sums = (series_forecast(fits, h, keep=("sd",)).groupBy("series")
+            .agg(F.sum("forecast").alias("forecast_sum"), F.max("sd").alias("sd")))
+    ahead = (series_profile(loaded, start).select("series", "actual_to_date").join(sums, "series")
+             .withColumn("projected", _projected(truncated_groups)))
+    margin = deviations * F.col("sd")
+    return ahead.select("series", "projected", "sd", (F.col("projected") - margin).alias("low"),
+                        (F.col("projected") + margin).alias("high"))
 
 
 def actual_vs_forecast(loaded: DataFrame, forecast: DataFrame) -> DataFrame:

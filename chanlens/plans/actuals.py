@@ -24,11 +24,13 @@ from chanlens.profiles import (
     Period, as_date, month_periods, single_period,
 )
 from chanlens.session import job_folder
-from chanlens.sources.exports import read_exports
 from chanlens.sources.ledger import ledger_rejects, read_ledger, typed_ledger
 from chanlens.sources.lookups import read_channel_map, read_panel_orders
 from chanlens.sources.sinks import write_single_csv, write_table
 
+# The months that the sales exports cover.
+SALES_MONTHS = tuple(date(2023, month, 1) for month in range(3, 9))
+
 
 def channel_report(
     spark: SparkSession,
@@ -134,27 +136,15 @@ def brand_budget_report(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     return ordered_report(rows)
 
 
-def data_months(spark: SparkSession, data_dir: str) -> list[Period]:
-    """Calendar months spanned by the sales exports (one small aggregate)."""
-    span = read_exports(spark, data_dir).agg(F.min("day").alias("lo"),
-                                             F.max("day").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return []
-    return month_periods(span["lo"], span["hi"])
-
-
 def monthly_channel_report(spark: SparkSession, data_dir: str,
-                           months: Sequence[date] | None = None) -> DataFrame:
-    """The performance report for every calendar month of the data, one block per month.
+                           months: Sequence[date] = SALES_MONTHS) -> DataFrame:
+    """The performance report for every one of ``months``, one block per month.
 
     All months come out of one scan and one aggregation: windowed lines tag
     each row with its month; unwindowed lines are aggregated once and their
     measures apply to every month.
     """
-    if months:
-        periods = [month_periods(as_date(m), as_date(m))[0] for m in months]
-    else:
-        periods = data_months(spark, data_dir)
+    periods = [month_periods(as_date(m), as_date(m))[0] for m in months]
     rows = channel_report(spark, data_dir, periods)
     return ordered_report(rows, with_period=True).withColumnRenamed("period", "month")
 

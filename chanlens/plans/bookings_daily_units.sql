@@ -1,17 +1,5 @@
 -- Daily units per line from the exports, every filter but the window.
 WITH {conformed_exports}, {train_tags},
-kept AS (
-    SELECT *,
-           translate(coalesce(tag, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                     'abcdefghijklmnopqrstuvwxyz') AS t,
-           coalesce(regexp_full_match(utm, '\p{Nd}+'), FALSE) AS paid
-    FROM tagged
-    WHERE (vertical = 'hotel' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'telesales', 'pwa', 'mobile-carrier') AND TRUE)
-       OR (vertical = 'flight' AND status = 'issue-succeeded' AND sales_channel IN ('web', 'android', 'ios', 'partner-wallet', 'unknown') AND TRUE)
-       OR (vertical = 'bus' AND status IS DISTINCT FROM 'FAILED')
-       OR (vertical = 'int_flight' AND order_id IS NOT NULL)
-       OR vertical = 'int_hotel'
-       OR (vertical = 'train' AND TRUE)
-),
+{all_kept_sales},
 {channel_labels}
 SELECT vertical, day, sum(units) AS units FROM attributed WHERE day IS NOT NULL GROUP BY ALL

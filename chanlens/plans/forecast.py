@@ -4,20 +4,24 @@ from the sales exports.  ``start`` opens the period whose total is projected;
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlens.operators import shifts
 from chanlens.operators import timeseries as ts
 from chanlens.plans.sales import bookings_daily_units
 from chanlens.profiles import as_date
 from chanlens.session import job_folder
-from chanlens.sources.series import read_daily_units, write_series
+from chanlens.sources.series import read_daily_units, series_group, write_series
 from chanlens.sources.sinks import write_table
 
 DEFAULT_PERIOD_START = date(2023, 7, 1)
 DEFAULT_HORIZON = 10
+# Domestic flight sales jumped to a new level in early June 2023.
+FLIGHT_TRAINING_START = date(2023, 6, 7)
 
 
 def daily_series_load(spark: SparkSession, data_dir: str, output_path: str | None = None
@@ -30,13 +34,8 @@ def daily_series_load(spark: SparkSession, data_dir: str, output_path: str | Non
             .select("series", "day", "units"))
 
 
-def _loaded(spark, data_dir, training_start: dict | None = None) -> DataFrame:
-    """The loaded series, each from its day in ``training_start`` on, if it has one there."""
-    loaded = ts.load_daily_series(read_daily_units(spark, data_dir))
-    for series, first in (training_start or {}).items():
-        loaded = loaded.where(~F.col("series").eqNullSafe(series)
-                              | (F.col("day") >= F.lit(as_date(first))))
-    return loaded
+def _loaded(spark, data_dir) -> DataFrame:
+    return ts.load_daily_series(read_daily_units(spark, data_dir))
 
 
 def series_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +76,63 @@ def period_to_date(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_STAR
 
 
 def forecast_summary(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_START,
-                     h: int = DEFAULT_HORIZON, output_path: str | None = None,
-                     training_start: dict | None = None) -> DataFrame:
-    """The forecast job: projected period total per series, written and read from there.
+                     h: int = DEFAULT_HORIZON, output_path: str | None = None) -> DataFrame:
+    """The forecast job: projected period total per series, written and read from there."""
+    path = output_path or job_folder(spark, "forecast-summary", data_dir, start, h)
+    summary = ts.forecast_summary(_loaded(spark, data_dir), as_date(start), h)
+    write_table(summary, path)
+    return spark.read.schema(summary.schema).parquet(path)
+
 
-    ``training_start`` maps a series to its first day to learn from, for series whose level
-    shifted; the others use their whole history.
+def with_cutoffs(loaded: DataFrame, cutoffs: dict | DataFrame | None = None) -> DataFrame:
+    """Add each series' first training day as ``cutoff``, null where it keeps its whole history.
+
+    ``cutoffs`` maps series to days, or is a table (series, cutoff) with one row per series;
+    without it, the domestic flight series start after their jump of June 2023.
+    """
+    if cutoffs is None:
+        return loaded.withColumn("cutoff", F.when(series_group() == "flight",
+                                                  F.lit(FLIGHT_TRAINING_START)))
+    if isinstance(cutoffs, dict):
+        rows = [(series, as_date(first)) for series, first in cutoffs.items()]
+        cutoffs = loaded.sparkSession.createDataFrame(rows, "series string, cutoff date")
+    return loaded.join(cutoffs.select("series", "cutoff"), "series", "left")
+
+
+def forecast_with_cutoffs(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_START,
+                          h: int = DEFAULT_HORIZON, cutoffs: dict | DataFrame | None = None,
+                          output_path: str | None = None) -> DataFrame:
+    """The forecast job from recent history only, for series whose level has shifted.
+
+    ``cutoffs`` as in ``with_cutoffs``; ``series_level_shift`` finds such days.  The summary says
+    what each series was trained on; it is written and read from there.
     """
-    path = output_path or job_folder(spark, "forecast-summary", data_dir, start, h, training_start)
-    summary = ts.forecast_summary(_loaded(spark, data_dir, training_start), as_date(start), h)
+    chosen = sorted(cutoffs.items()) if isinstance(cutoffs, dict) else cutoffs
+    if isinstance(cutoffs, DataFrame):
+        chosen = uuid.uuid4().hex  # a table has no name to find its result by
+    path = output_path or job_folder(spark, "forecast-after-cutoffs", data_dir, start, h, chosen)
+    summary = ts.forecast_after_cutoffs(with_cutoffs(_loaded(spark, data_dir), cutoffs),
+                                        as_date(start), h)
     write_table(summary, path)
     return spark.read.schema(summary.schema).parquet(path)
 
 
+def projection_range(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_START,
+                     h: int = DEFAULT_HORIZON) -> DataFrame:
+    """A 95% range around each series' projected period total, from the model's own error."""
+    return ts.projection_range(_loaded(spark, data_dir), as_date(start), h)
+
+
+def series_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each series best splits into two levels, to choose its training start."""
+    return shifts.level_shift(_loaded(spark, data_dir))
+
+
+def series_spike_days(spark: SparkSession, data_dir: str, k: float = 5) -> DataFrame:
+    """Days, such as pre-sales, that stand out from their series' trend and weekly pattern."""
+    return shifts.spike_days(ts.stl_components(_loaded(spark, data_dir)), k)
+
+
 def actual_vs_forecast(spark: SparkSession, data_dir: str, h: int = DEFAULT_HORIZON
                        ) -> DataFrame:
     """History and forecast of every series on one timeline."""

@@ -15,23 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlens.operators.joins import join_keys
 from chanlens.sources.exports import CONFORMED_COLUMNS, read_exports, sales_rejects
 from chanlens.sources.sinks import write_table
+from chanlens.sources.tables import read_written
 
 LOG_SCHEMA = "drop long, drop_id string"
 
 
 def merged_drops(spark: SparkSession, target_path: str) -> dict[str, int]:
     """The drops merged so far, oldest first: id and number."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{target_path.rstrip('/')}/log").collect()
-    except AnalysisException:
-        return {}
+    log = read_written(spark, f"{target_path.rstrip('/')}/log", LOG_SCHEMA).collect()
     return {row["drop_id"]: row["drop"] for row in sorted(log)}
 
 

@@ -14,6 +14,10 @@ from chanlens.profiles import DEFAULT_END, DEFAULT_START, PROFILES, as_date
 from chanlens.sources.lookups import read_sales_plan
 from chanlens.sources.series import read_daily_units, series_group
 
+# Shares that planners set by hand, as (report line, channel).
+MANUAL_WEIGHTS = {("hotel", "adwords"): 0.25, ("flight", "campaign"): 0.3,
+                  ("train", "crm"): 0.1, ("train", "loyalty"): 0.05}
+
 
 def _report_names(spark: SparkSession) -> DataFrame:
     """Conformed line key -> the line's name in the report (int_hotel -> Inthotel)."""
@@ -21,29 +25,64 @@ def _report_names(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(names, "key string, vertical string")
 
 
-def allocate(projections: DataFrame, report: DataFrame, weights: DataFrame | None = None
-             ) -> DataFrame:
+def rows_with_units(report: DataFrame) -> DataFrame:
+    """The channels of a report that can take a share: no totals, no brand, some units."""
+    return report.where((F.col("channel") != "total") & F.col("units").isNotNull()
+                        & (F.col("units") != 0) & (F.col("vertical") != "brand"))
+
+
+def allocate(projections: DataFrame, report: DataFrame) -> DataFrame:
     """Split each line's projected total across its channels by their share of units.
 
     ``projections`` holds (vertical, projected); ``report`` the channel report rows.
     Total rows and rows with null or zero units take no share; weights add up to 1.
-    ``weights`` (vertical, channel, weight) replaces the units of the lines it names by
-    people's judgement, scaled to add up to 1 as well.
     """
-    rows = report.where((F.col("channel") != "total") & F.col("units").isNotNull()
-                        & (F.col("units") != 0) & (F.col("vertical") != "brand"))
-    if weights is not None:
-        given = weights.where("weight > 0").select("vertical", "channel",
-                                                   F.col("weight").cast("double").alias("units"))
-        rows = (rows.join(given, "vertical", "left_anti").select("vertical", "channel", "units")
-                .union(given))
     weight = F.col("units") / F.sum("units").over(Window.partitionBy("vertical"))
-    weighted = rows.select("vertical", "channel", weight.alias("weight"))
+    weighted = rows_with_units(report).select("vertical", "channel", weight.alias("weight"))
     return (weighted.join(projections, "vertical", "left")
             .select("vertical", "channel", "weight",
                     (F.col("projected") * F.col("weight")).alias("allocated")))
 
 
+def checked_weights(weights: dict[tuple[str, str], float]) -> list[tuple[str, str, float]]:
+    """Manual weights as rows; raises where one is no fraction or a line's exceed the whole."""
+    totals: dict[str, float] = {}
+    for (line, channel), weight in weights.items():
+        if not 0 <= weight <= 1:
+            raise ValueError(f"the weight of {line} {channel} is {weight}, not between 0 and 1")
+        totals[line] = totals.get(line, 0.0) + weight
+    too_much = {line: total for line, total in totals.items() if total > 1 + 1e-9}
+    if too_much:
+        raise ValueError(f"manual weights add up to more than 1: {too_much}")
+    return [(line, channel, float(weight)) for (line, channel), weight in weights.items()]
+
+
+def allocate_by_judgement(projections: DataFrame, report: DataFrame,
+                          weights: dict[tuple[str, str], float]) -> DataFrame:
+    """``allocate`` with some channels' shares fixed by people who know better.
+
+    ``weights`` maps (vertical, channel) to a fraction, which that channel gets exactly, with or
+    without units.  The line's other channels share the rest by their units; where there are
+    none, the fixed shares are scaled to add up to 1 (and are null if all are 0).
+    """
+    given = report.sparkSession.createDataFrame(
+        checked_weights(weights), "vertical string, channel string, given double")
+    channels = (rows_with_units(report).select("vertical", "channel", "units")
+                .join(given, ["vertical", "channel"], "full"))
+    line = Window.partitionBy("vertical")
+    manual = F.col("given").isNotNull()
+    fixed = F.coalesce(F.sum("given").over(line), F.lit(0.0))
+    shared_units = F.sum(F.when(~manual, F.col("units"))).over(line)
+    rest = F.greatest(1 - fixed, F.lit(0.0))
+    weight = (F.when(~manual, rest * F.col("units") / shared_units)
+              .when(shared_units.isNull(), F.try_divide(F.col("given"), fixed))
+              .otherwise(F.col("given")))
+    weighted = channels.select("vertical", "channel", weight.alias("weight"), manual.alias("manual"))
+    return (weighted.join(projections, "vertical", "left")
+            .select("vertical", "channel", "weight", "manual",
+                    (F.col("projected") * F.col("weight")).alias("allocated")))
+
+
 def line_projections(spark: SparkSession, summary: DataFrame) -> DataFrame:
     """Projected totals summed per product line (series group), in report names."""
     per_group = (summary.groupBy(series_group().alias("key"))
@@ -51,14 +90,26 @@ def line_projections(spark: SparkSession, summary: DataFrame) -> DataFrame:
     return per_group.join(_report_names(spark), "key", "inner").select("vertical", "projected")
 
 
+def _projections_and_report(spark, data_dir, start, end, forecast_start, h):
+    summary = ts.forecast_summary(ts.load_daily_series(read_daily_units(spark, data_dir)),
+                                  as_date(forecast_start), h)
+    return line_projections(spark, summary), report_rows(spark, data_dir, start, end)
+
+
 def allocate_forecast(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                       forecast_start=DEFAULT_PERIOD_START, h: int = DEFAULT_HORIZON
                       ) -> DataFrame:
     """Each line's projected period total split across its report channels by units."""
-    summary = ts.forecast_summary(ts.load_daily_series(read_daily_units(spark, data_dir)),
-                                  as_date(forecast_start), h)
-    report = report_rows(spark, data_dir, start, end)
-    return allocate(line_projections(spark, summary), report)
+    return allocate(*_projections_and_report(spark, data_dir, start, end, forecast_start, h))
+
+
+def allocate_forecast_by_judgement(
+        spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+        forecast_start=DEFAULT_PERIOD_START, h: int = DEFAULT_HORIZON,
+        weights: dict[tuple[str, str], float] = MANUAL_WEIGHTS) -> DataFrame:
+    """Each line's projected total split by people's estimates where given, else by units."""
+    return allocate_by_judgement(
+        *_projections_and_report(spark, data_dir, start, end, forecast_start, h), weights)
 
 
 def plan_actual_forecast(spark: SparkSession, data_dir: str, month=date(2023, 7, 1),

@@ -25,12 +25,12 @@ from chanlens.profiles import (
 )
 from chanlens.session import job_folder
 from chanlens.sources.exports import (
-    read_export, read_exports, sales_rejects, write_conformed,
+    CONFORMED_COLUMNS, read_csv_exports, read_export, read_exports, sales_rejects, write_conformed,
 )
 from chanlens.sources.lookups import (
     read_panel_orders, read_voucher_codes,
 )
-from chanlens.sources.sinks import write_single_csv
+from chanlens.sources.sinks import in_one_file, write_single_csv, write_table
 from chanlens.sources.tables import read_table
 
 
@@ -49,6 +49,23 @@ def conform_sales_exports(spark: SparkSession, data_dir: str, output_path: str |
     return write_conformed(read_exports(spark, data_dir), output_path, rejects_path)
 
 
+def csv_exports_load(spark: SparkSession, csv_dir: str, output_path: str | None = None,
+                     line_breaks: bool = True) -> DataFrame:
+    """The conformed fact table from CSV exports, as the reporting tool delivers them.
+
+    ``csv_dir`` holds one ``<table>.csv`` per product line, each a file or a folder of files with
+    the same header.  Columns may come in any order and beside others; a missing one raises
+    ``SchemaMismatch`` before anything is written.  Empty fields and the usual words for a missing
+    value are null.  The typed rows are kept beside the table first, so the text is parsed once;
+    see ``read_csv`` for ``line_breaks``.
+    """
+    path = (output_path or job_folder(spark, "csv-sales", csv_dir)).rstrip("/")
+    typed = read_csv_exports(spark, csv_dir, line_breaks)
+    write_table(typed.select(*CONFORMED_COLUMNS), f"{path}-typed")
+    landed = spark.read.schema(typed.select(*CONFORMED_COLUMNS).schema).parquet(f"{path}-typed")
+    return write_conformed(landed, path)
+
+
 def conformed_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows with no order id or no readable time, with the reason."""
     return sales_rejects(read_exports(spark, data_dir))
@@ -295,7 +312,7 @@ def train_campaign_drilldown(spark: SparkSession, data_dir: str, start=DEFAULT_S
     picked = rows.where(F.col("label") == label).select(
         "order_id", "day", phone_suffix("phone").alias("phone"), "code", "tag",
         F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"), "units", "label")
-    ordered = picked.orderBy("day")
+    ordered = in_one_file(picked, "day")
     write_single_csv(ordered, output_path or job_folder(
         spark, "train-drilldown", data_dir, start, end, label))
     return ordered

@@ -12,6 +12,7 @@ export's time as text).  Column pruning keeps unused ones out of the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from chanlens.functions.text import local_time, text_day
 from chanlens.sources.sinks import clustered
 from chanlens.profiles import PROFILES, VERTICALS
-from chanlens.sources.tables import check_schema, read_table
+from chanlens.sources.tables import check_schema, read_csv, read_table
 
 S, D, L, B, TS = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType(), T.TimestampNTZType()
 
@@ -136,14 +137,25 @@ def read_export(spark: SparkSession, data_dir: str, vertical: str) -> DataFrame:
     return conform_export(table, vertical)
 
 
+def read_csv_export(spark: SparkSession, csv_dir: str, vertical: str,
+                    line_breaks: bool = True) -> DataFrame:
+    """Read and conform one product line's export from its CSV file, or folder of files."""
+    profile = PROFILES[vertical]
+    table = read_csv(spark, f"{csv_dir.rstrip('/')}/{profile.table}.csv", EXPORT_SCHEMAS[vertical],
+                     missing_words=True, line_breaks=line_breaks)
+    return conform_export(table, vertical)
+
+
 def read_exports(spark: SparkSession, data_dir: str,
                  verticals: Iterable[str] = VERTICALS) -> DataFrame:
     """All requested exports as one conformed table (union by name)."""
-    frames = [read_export(spark, data_dir, v) for v in verticals]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return reduce(DataFrame.unionByName, [read_export(spark, data_dir, v) for v in verticals])
+
+
+def read_csv_exports(spark: SparkSession, csv_dir: str, line_breaks: bool = True) -> DataFrame:
+    """The six exports as one conformed table, from CSV files named after their tables."""
+    return reduce(DataFrame.unionByName,
+                  [read_csv_export(spark, csv_dir, v, line_breaks) for v in VERTICALS])
 
 
 def sales_rejects(conformed: DataFrame) -> DataFrame:

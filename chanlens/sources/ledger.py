@@ -21,12 +21,12 @@ LEDGER_SCHEMA = {name: T.StringType() for name in LEDGER_COLUMNS[:4]}
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LEDGER_TABLE, LEDGER_SCHEMA)
+    return leading_columns(read_table(spark, data_dir, LEDGER_TABLE, LEDGER_SCHEMA))
 
 
 def leading_columns(ledger: DataFrame, n: int = 4) -> DataFrame:
-    """Keep the sheet's first ``n`` columns by position."""
-    return ledger.select(ledger.columns[:n])
+    """The sheet's first ``n`` columns; people keep notes in those behind."""
+    return ledger.select(*LEDGER_COLUMNS[:n])
 
 
 def _checked(ledger: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def in_one_file(df: DataFrame, *order: str) -> DataFrame:
+    """All rows in one partition, sorted there: a file written from it keeps the order."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a small, already ordered result as one CSV file with a header.
+    """Write a small result, ordered by ``in_one_file``, as one CSV file with a header.
 
     Null cells are written blank.  The folder at ``path`` is replaced, so a
     rerun for the same parameters replaces the earlier output.  Only for

@@ -36,15 +36,23 @@ MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "
                  "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
+CSV_FORMAT = {"header": True, "escape": '"'}
+
+
 def read_csv(spark: SparkSession, path: str, expected: dict[str, T.DataType],
-             missing_words: bool = False) -> DataFrame:
+             missing_words: bool = False, line_breaks: bool = True) -> DataFrame:
     """A CSV export with a header: names trimmed, expected columns cast to their types.
 
     With ``missing_words`` the usual spellings of a missing value are null; without, an
-    empty text stays one.  Values that do not read as their type are null.
+    empty text stays one.  Values that do not read as their type are null.  A field may hold
+    line breaks, so one task reads a whole file; ``line_breaks=False`` promises that none does,
+    and Spark splits large files.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .csv(path))
+    return _typed_csv(spark.read.options(**CSV_FORMAT, multiLine=line_breaks).csv(path), expected,
+                      missing_words)
+
+
+def _typed_csv(raw: DataFrame, expected: dict[str, T.DataType], missing_words: bool) -> DataFrame:
     raw = raw.toDF(*(name.strip() for name in raw.columns))
 
     def typed(name: str) -> Column:
@@ -59,6 +67,10 @@ def read_csv(spark: SparkSession, path: str, expected: dict[str, T.DataType],
     return raw.select(*map(typed, raw.columns))
 
 
+def _missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                expected: dict[str, T.DataType] | None = None,
                missing_words: bool = False) -> DataFrame:
@@ -69,9 +81,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     try:
         df = spark.read.parquet(table_path(data_dir, name))
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if not _missing_path(error):
             raise
         df = read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", expected or {}, missing_words)
     if expected:
         check_schema(df, expected, name)
     return df
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 expected: dict[str, T.DataType] | None = None,
+                 missing_words: bool = False) -> DataFrame:
+    """A table of a data folder as a file stream, with the columns of its batch read.
+
+    Spark's file source watches folders or globs; ``[.]`` matches just this file or folder.  New
+    CSV files must have the columns of those present, in their order.
+    """
+    source = f"{data_dir.rstrip('/')}/{name}[.]"
+    try:
+        schema = spark.read.parquet(table_path(data_dir, name)).schema
+        return spark.readStream.schema(schema).parquet(f"{source}parquet")
+    except AnalysisException as error:
+        if not _missing_path(error):
+            raise
+    header = spark.read.options(**CSV_FORMAT).csv(f"{data_dir.rstrip('/')}/{name}.csv").columns
+    schema = T.StructType([T.StructField(column, T.StringType()) for column in header])
+    raw = spark.readStream.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(f"{source}csv")
+    return _typed_csv(raw, expected or {}, missing_words)
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that a job writes: no rows as long as nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not _missing_path(error):
+            raise
+        return spark.createDataFrame([], schema)

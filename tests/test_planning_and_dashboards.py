@@ -178,3 +178,32 @@ def test_approximate_quantiles_are_values_near_the_exact_rank(spark, sf_mid):
                 wanted = int(name[1:]) / 100 * len(ordered)
                 slack = 0.01 * len(ordered) + 1
                 assert low < high and low - slack <= wanted <= high + slack
+
+
+def test_manual_shares_are_kept_and_the_rest_follows_units(spark):
+    report = spark.createDataFrame(
+        [("hotel", "crm", 30.0), ("hotel", "other", 10.0), ("hotel", "adwords", 60.0), ("hotel", "seo", 0.0),
+         ("hotel", "total", 100.0), ("bus", "crm", 1.0), ("bus", "other", 3.0), ("train", "crm", 5.0),
+         ("flight", "crm", None), ("brand", "seo", 4.0)], "vertical string, channel string, units double")
+    projections = spark.createDataFrame([("hotel", 1000.0), ("bus", 80.0)], "vertical string, projected double")
+    weights = {("hotel", "adwords"): 0.5, ("hotel", "sms"): 0.1, ("train", "crm"): 0.2, ("flight", "pr"): 0.3,
+               ("flight", "sms"): 0.1}
+    got = {(r["vertical"], r["channel"]): (r["weight"], r["manual"], r["allocated"]) for r in
+           planning.allocate_by_judgement(projections, report, weights).collect()}
+    near = pytest.approx
+    assert got == {
+        ("hotel", "adwords"): (0.5, True, near(500)), ("hotel", "sms"): (0.1, True, near(100)),
+        ("hotel", "crm"): (near(0.3), False, near(300)), ("hotel", "other"): (near(0.1), False, near(100)),
+        ("bus", "crm"): (0.25, False, near(20)), ("bus", "other"): (0.75, False, near(60)),
+        ("train", "crm"): (near(1), True, None),
+        ("flight", "pr"): (near(0.75), True, None), ("flight", "sms"): (near(0.25), True, None)}
+    plain = {(r["vertical"], r["channel"]): r["weight"] for r in planning.allocate(projections, report).collect()}
+    assert plain["bus", "crm"] == 0.25
+    none = planning.allocate_by_judgement(projections, report, {}).collect()
+    assert {(r["vertical"], r["channel"]): r["weight"] for r in none} == plain
+
+
+@pytest.mark.parametrize("weights", [{("bus", "crm"): 0.7, ("bus", "sms"): 0.4}, {("bus", "crm"): -0.1}])
+def test_impossible_manual_shares_are_refused(weights):
+    with pytest.raises(ValueError):
+        planning.checked_weights(weights)

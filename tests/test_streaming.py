@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chanlens.plans import forecast, sales, spend
+from chanlens.plans import actuals, forecast, sales, spend
 from chanlens.plans.merge import incremental_sales_merge
 from chanlens.sources.exports import EXPORT_COLUMNS, EXPORT_SCHEMAS
+from chanlens.sources.ledger import LEDGER_COLUMNS
 from chanlens.streaming import jobs
 
 ARROW = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(),
@@ -167,3 +168,31 @@ def test_drop_merge_replaces_orders_and_survives_reruns(spark, tmp_path):
     assert ("hotel", "A3") in got                                   # untouched orders stay
     again = incremental_sales_merge(spark, [early, late], target)   # a rerun changes nothing
     assert _rows(again) == _rows(merged)
+
+
+def test_streams_and_months_of_empty_exports_are_empty(spark, tmp_path):
+    write_drop(str(tmp_path), [], "none")
+    write_lookups(str(tmp_path))
+    texts = {name: pa.array([], pa.string()) for name in LEDGER_COLUMNS}
+    pq.write_table(pa.table(texts), tmp_path / "spend_ledger.parquet")
+    pq.write_table(pa.table({"series": pa.array([], pa.string()), "day": pa.array([], pa.date32()),
+                             "units": pa.array([], pa.float64())}), tmp_path / "daily_units.parquet")
+    pq.write_table(pa.table({"vertical": pa.array([], pa.string()), "day": pa.array([], pa.date32()),
+                             "conversions": pa.array([], pa.int64())}), tmp_path / "panel_orders.parquet")
+    for job in (jobs.streaming_attributed_sink, jobs.streaming_channel_orders,
+                jobs.streaming_spend_totals, jobs.streaming_daily_units):
+        assert job(spark, str(tmp_path), str(tmp_path / f"state-{job.__name__}")).count() == 0
+    report = actuals.monthly_channel_report(spark, str(tmp_path))
+    assert report.count() == 6 * 103 and report.where("orders > 0").count() == 0
+
+
+def test_csv_folders_stream_like_tables(spark, tmp_path):
+    """Later files of a CSV folder are taken in, quoted line breaks and all."""
+    folder = tmp_path / "daily_units.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("series , day,units,note\na/x,2023-01-01,1.5,\"two\nlines\"\n")
+    state = str(tmp_path / "state")
+    assert _rows(jobs.streaming_daily_units(spark, str(tmp_path), state)) == [("a/x", date(2023, 1, 1), 1.5)]
+    (folder / "2.csv").write_text("series , day,units,note\na/x,2023-01-01,2,\nb/y,2023-01-02,,\n")
+    assert _rows(jobs.streaming_daily_units(spark, str(tmp_path), state)) == [
+        ("a/x", date(2023, 1, 1), 3.5), ("b/y", date(2023, 1, 2), None)]
