@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlens.llm import aliases, epsilon, near, packing, pieces, private, quality, repeats, topk
+from chanlens.llm import aliases, epsilon, languages, near, packing, pieces, private, quality, repeats, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +102,12 @@ def piece_coding(spark: SparkSession, folder: str, tokenizers: str | None = None
         "doc_id.doc_id", F.size("ids").cast("long").alias("n_ids"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         (F.sha2(F.col("text").cast("binary"), 256) == F.col("doc_id.digest")).alias("restored"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model trained on those with a known one."""
+    docs = table(spark, folder, "documents")
+    rows = docs.select(F.struct("doc_id").alias("row"), "text")
+    return languages.identified(rows, languages.train(docs)).select(
+        "row.doc_id", quality.held_out(F.col("row.doc_id")).alias("held_out"),
+        F.col("lang").alias("lang_pred"), "score", "sure")
