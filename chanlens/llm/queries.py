@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlens.llm import aliases, epsilon, languages, near, packing, pieces, private, quality, repeats, topk
+from chanlens.llm import aliases, epsilon, languages, lexical, near, packing, pieces, private, quality, repeats, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return languages.identified(rows, languages.train(docs)).select(
         "row.doc_id", quality.held_out(F.col("row.doc_id")).alias("held_out"),
         F.col("lang").alias("lang_pred"), "score", "sure")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match every benchmark item best, to see what may have leaked."""
+    return lexical.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"), "item_id")
