@@ -2,10 +2,12 @@
 
 A suffix starts at every word run whose hash is the smallest in its window, so equal passages
 keep suffixes at equal places whatever surrounds them.  Suffixes are sorted by the hash of
-their first words.  Those that begin alike are extended to the length of a passage in every
-possible way, some words to the left and the rest to the right, sorted by the words this adds,
-and compared with their neighbours.  A window is as wide as the shortest passage minus one word
-run, so every passage of that length holds a suffix and is one of its extensions.
+their first words, and those that begin alike by the words that follow, then by those that go
+before.  In each order the neighbours of a suffix tell how far it matches any other on that side.
+It is then extended to the length of a passage, some words to the left and the rest to the right,
+only where both sides allow it, and the passages this gives are compared.  A window is as wide as
+the shortest passage minus one word run, so every passage of that length holds a suffix and is one
+of its extensions.
 """
 
 from __future__ import annotations
@@ -75,6 +77,31 @@ def minimisers(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
     return np.unique(place[row[:len(place)] == row[window - 1:]])
 
 
+def packed_words(words: np.ndarray) -> pa.Array:
+    """One binary value per row: three bytes of every word's hash, the first word first."""
+    data = np.ascontiguousarray(words.view(np.uint8).reshape(*words.shape, 4)[..., :3])
+    size = 3 * words.shape[1]
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(size), len(words), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def unpacked_words(column: pa.Array, reach: int) -> np.ndarray:
+    data = np.zeros((len(column), reach, 4), np.uint8)
+    data[..., :3] = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), reach, 3)
+    return data.view(np.uint32)[..., 0]
+
+
+def matched(gram: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How many of its ``words`` each suffix shares with a neighbour, if both begin alike.
+
+    In sorted rows no other suffix shares more.  The first and last row, whose other neighbour is
+    not at hand, may share them all.
+    """
+    alike = (words[1:] == words[:-1]) & (gram[1:] == gram[:-1])[:, None]
+    shared = np.pad(np.logical_and.accumulate(alike, axis=1).sum(axis=1), 1, constant_values=words.shape[1])
+    return np.maximum(shared[:-1], shared[1:])
+
+
 def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFrame:
     """One row per suffix in ``places``, with hashes of the words before and after its start."""
     reach = least_words - leading_words
@@ -101,17 +128,37 @@ def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[np.searchsorted(at, start)].view(np.int64)), key,
                      pa.array(place, pa.int32()),
-                     *(pa.FixedSizeBinaryArray.from_buffers(
-                         pa.binary(4 * reach), len(start), [None, pa.py_buffer(x.tobytes())]
-                     ).cast(pa.binary()) for x in around)],
+                     *map(packed_words, around)],
                     ["gram", "key", "place", "before", "after"])
 
     return found.select("key", "text", "places").mapInArrow(
         surround, "gram long, key long, place int, before binary, after binary")
 
 
+def sorted_by(suffixes: DataFrame, side: str) -> DataFrame:
+    """The suffixes in the order of their first words, then of the words on one side.
+
+    The key keeps a passage that very many documents hold from landing in one partition.
+    """
+    parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ("gram", side, "key")
+    return suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+
+def with_match_after(suffixes: DataFrame, reach: int) -> DataFrame:
+    """Add ``right``: how many words after its first ones a suffix can share with another."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shared = matched(batch.column("gram").to_numpy(), unpacked_words(batch.column("after"), reach))
+                yield batch.append_column("right", pa.array(shared.astype(np.int32)))
+
+    return sorted_by(suffixes, "after").mapInArrow(
+        measure, "gram long, key long, place int, before binary, after binary, right int")
+
+
 def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int) -> DataFrame:
-    """Extend sorted suffixes to ``least_words`` in every way and compare those that begin alike.
+    """Extend sorted suffixes to ``least_words`` where they match others, and compare the passages.
 
     Gives ``key, start, stop, other, later``: words, end exclusive, that the document ``other``
     holds as well; ``later`` if that one has a lower key.  Suffixes that begin alike may lie in
@@ -133,14 +180,15 @@ def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int
         split = (gram == gram[0]) | (gram == gram[-1])
         words, sums = [], []
         for side, seed in (("before", 31), ("after", 37)):
-            found = np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(n, reach)
+            found = unpacked_words(batch.column(side), reach)
             words.append(found)
             sums.append(np.pad(np.cumsum(found * constants(reach, seed), axis=1), ((0, 0), (1, 0))))
+        before, after = matched(gram, words[0]), batch.column("right").to_numpy()
         first, later = np.zeros((2, n, reach + 1), bool)
         other = np.zeros((n, reach + 1), np.int64)
         for left in range(reach + 1):
             right = reach - left
-            inside = np.ones(n, bool)
+            inside = (left <= before) & (right <= after)
             for side, count in ((0, left), (1, right)):
                 if count:
                     inside &= words[side][:, count - 1] != 0
@@ -174,7 +222,8 @@ def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int
              pa.nulls(n, pa.bool_()) if later is None else pa.array(np.full(n, later)),
              pa.nulls(n, pa.int64()) if passage is None else pa.array(passage.view(np.int64))], names)
 
-    return suffixes.select("gram", "key", "place", "before", "after").mapInArrow(
+    ordered = sorted_by(with_match_after(suffixes, reach), "before")
+    return ordered.mapInArrow(
         extend, "key long, start int, stop int, other long, later boolean, passage long")
 
 
@@ -237,7 +286,6 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     another document holds as well, however many documents share it.  Words are split at
     ASCII white space and compared as they are.  Null and short texts hold no passages.
     """
-    spark = docs.sparkSession
     starts = settle(suffix_starts(docs, least_words, leading_words))
     flat = starts.select("key", F.explode(F.arrays_zip("grams", "places")).alias("x")).select(
         "key", F.col("x.grams").alias("gram"), F.col("x.places").alias("place"))
@@ -246,9 +294,7 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     hits = (flat.join(several, "gram", "left_semi").groupBy("key")
             .agg(F.sort_array(F.collect_set("place")).alias("places")))
     suffixes = contexts(with_key(docs).join(hits, "key"), least_words, leading_words)
-    array = (suffixes.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                         "gram", "key").sortWithinPartitions("gram"))
-    spans = joined_spans(decided(settle(compare_neighbours(array, least_words, leading_words))))
+    spans = joined_spans(decided(settle(compare_neighbours(suffixes, least_words, leading_words))))
     return spans, starts.select("key", "doc_id").distinct()
 
 
