@@ -136,7 +136,8 @@ def calibrated(logits: np.ndarray, y: np.ndarray, errors: float = 0.01) -> tuple
     chance = softmax(scale * logits)
     score, wrong = chance.max(axis=1), chance.argmax(axis=1) != y
     order = np.argsort(-score)
-    good = np.flatnonzero(np.cumsum(wrong[order]) <= errors * np.arange(1, len(y) + 1))
+    last_of_equals = np.append(np.diff(score[order]) < 0, True)
+    good = np.flatnonzero(last_of_equals & (np.cumsum(wrong[order]) <= errors * np.arange(1, len(y) + 1)))
     return scale, float(score[order[good[-1]]]) if len(good) else 1.0
 
 

@@ -23,7 +23,7 @@ LEAST_LETTERS, LEAST_COUNT, TIMES = 6, 5, 5
 SHORTEST, LONGEST = 3, 5
 # Words with a gram beyond which it is worth making it longer.
 COMMON = 50
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 22
 
 
 def letters_only(part: Part) -> Part:
@@ -35,7 +35,7 @@ def letters_only(part: Part) -> Part:
     upper = (data >= ord("A")) & (data <= ord("Z"))
     kept = upper | ((data >= ord("a")) & (data <= ord("z"))) | wide
     kept[1:] |= wide[:-1]
-    return part._replace(data=np.where(kept, data + np.where(upper, 32, 0), 32).astype(np.uint8))
+    return part._replace(data=np.where(kept, data | (upper.astype(np.uint8) << 5), np.uint8(32)))
 
 
 def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
@@ -45,7 +45,7 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
         for batch in batches:
             for part in map(letters_only, text_parts(batch.column("text"), PART_BYTES)):
                 words = reader.read(part)
-                wide = np.append(0, np.cumsum(part.data == 0xC3))
+                wide = np.append(np.int32(0), np.cumsum(part.data == 0xC3, dtype=np.int32))
                 long = words.end - words.start - wide[words.end] + wide[words.start] >= least_letters
                 _, first, times = np.unique(words.hash[long], return_index=True, return_counts=True)
                 start, end = words.start[long][first], words.end[long][first]
