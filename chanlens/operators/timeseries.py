@@ -188,9 +188,11 @@ def ar_drift_least_squares(components: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("d_prev").isNotNull(), resid * resid)).alias("sigma2")))
 
 
-def series_forecast(fits: DataFrame, h: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+def series_forecast(fits: DataFrame, h: int | Column = 10, keep: tuple[str, ...] = ()) -> DataFrame:
     """h-step forecasts from the fits: drift path + AR term + last weekly cycle.
 
+    ``h`` may be a column of the fits, to forecast each series up to a day of its own.
+
     Columns of the fits named in ``keep`` follow the series.
     """
     k = F.col("step")
@@ -198,7 +200,8 @@ def series_forecast(fits: DataFrame, h: int = 10, keep: tuple[str, ...] = ()) ->
         (F.col("d_last") - F.col("mu")) * F.col("phi") * (1 - F.pow(F.col("phi"), k))
         / (1 - F.col("phi")))
     season = F.element_at("season_tail", ((k - 1) % F.size("season_tail")) + 1)
-    steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"))
+    last = h if isinstance(h, Column) else F.lit(h)
+    steps = fits.where(last > 0).select("*", F.explode(F.sequence(F.lit(1), last)).alias("step"))
     return steps.select(
         "series", *keep, F.col("step").cast("int").alias("step"),
         F.date_add("last_day", F.col("step")).alias("day"),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlens.operators import shifts
+from chanlens.operators import methods, presales, shifts
 from chanlens.operators import timeseries as ts
 from chanlens.plans.sales import bookings_daily_units
 from chanlens.profiles import as_date
@@ -22,6 +22,8 @@ DEFAULT_PERIOD_START = date(2023, 7, 1)
 DEFAULT_HORIZON = 10
 # Domestic flight sales jumped to a new level in early June 2023.
 FLIGHT_TRAINING_START = date(2023, 6, 7)
+# Train tickets for the next season go on sale on these days.
+PRESALE_DAYS = {"train": (date(2023, 6, 19), date(2023, 9, 5))}
 
 
 def daily_series_load(spark: SparkSession, data_dir: str, output_path: str | None = None
@@ -179,3 +181,21 @@ def bookings_forecast(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_S
     daily = bookings_daily_units(spark, data_dir).select(
         F.col("vertical").alias("series"), "day", "units")
     return ts.forecast_summary(daily, as_date(start), h)
+
+
+def best_method_forecast(spark: SparkSession, data_dir: str, h: int = DEFAULT_HORIZON) -> DataFrame:
+    """Each series' next days by the method that has erred least on its last four weeks."""
+    return methods.best_method_forecast(_loaded(spark, data_dir), h)
+
+
+def forecast_with_presales(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_START,
+                           h: int = DEFAULT_HORIZON, days: dict = PRESALE_DAYS) -> DataFrame:
+    """``bookings_forecast`` with pre-sale days set apart: ``days`` lists them per product line.
+
+    The daily units are written once and read from there, so the exports are read once.
+    """
+    path = job_folder(spark, "bookings-daily", data_dir, uuid.uuid4().hex)
+    daily = bookings_daily_units(spark, data_dir).select(F.col("vertical").alias("series"), "day", "units")
+    write_table(daily, path)
+    return presales.forecast_with_presales(spark.read.schema(daily.schema).parquet(path), days,
+                                           as_date(start), h)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlens.operators import timeseries as ts
-from chanlens.plans.actuals import report_rows
+from chanlens.plans.actuals import channel_report, report_rows
 from chanlens.plans.forecast import DEFAULT_HORIZON, DEFAULT_PERIOD_START
-from chanlens.profiles import DEFAULT_END, DEFAULT_START, PROFILES, as_date
+from chanlens.profiles import DEFAULT_END, DEFAULT_START, PROFILES, as_date, month_periods
 from chanlens.sources.lookups import read_sales_plan
 from chanlens.sources.series import read_daily_units, series_group
 
@@ -136,3 +136,41 @@ def plan_actual_forecast(spark: SparkSession, data_dir: str, month=date(2023, 7,
               .join(forecast, ["vertical", "channel"], "full"))
     return joined.select("vertical", "channel", "plan_budget", "plan_orders", "plan_units",
                          "actual_budget", "actual_orders", "actual_units", "forecast_units")
+
+
+def series_growth(loaded: DataFrame, month: date, before: date, end: date) -> DataFrame:
+    """Units per series group in ``month``, up to ``end``, over those in the month ``before``.
+
+    Days that have not come yet are forecast.  Regular series that reach back to the start of the
+    month before count; growth is at least 0, and 1 where that month sold nothing.
+    """
+    counted = ts.series_profile(loaded).where((F.col("status") == "ok") & (F.col("first_day") <= F.lit(before)))
+    missing = F.datediff(F.lit(end), F.col("last_day"))
+    ahead = ts.series_forecast(ts.arima_drift_fit(loaded), missing).select(
+        "series", "day", F.col("forecast").alias("units"))
+    rows = loaded.select("series", "day", "units").union(ahead).where(F.col("day").between(before, end))
+    now = F.col("day") >= F.lit(month)
+    units = (rows.join(counted.select("series"), "series", "left_semi").groupBy(series_group().alias("key"))
+             .agg(F.sum(F.when(now, F.col("units"))).alias("now"), F.sum(F.when(~now, F.col("units"))).alias("past")))
+    ratio = F.when(F.col("past") > 0, F.greatest(F.lit(0.0), F.try_divide("now", "past")))
+    return units.select("key", F.coalesce(ratio, F.lit(1.0)).alias("growth"))
+
+
+def draft_month_plan(spark: SparkSession, data_dir: str, month=date(2023, 8, 1)) -> DataFrame:
+    """Next month's budget, orders and units per line and channel: the last month's times growth.
+
+    Lines that the report takes from the whole export are cut to the last month's days.  Rows
+    without units, such as spend on display, keep their values.
+    """
+    month = as_date(month).replace(day=1)
+    last = month_periods(month - timedelta(days=1), month - timedelta(days=1))
+    in_month = F.col("day").between(last[0].start, last[0].end)
+    whole_exports = {p.name: in_month for p in PROFILES.values() if p.window_mode is None}
+    base = channel_report(spark, data_dir, last, extra_filters=whole_exports).where("channel <> 'total'")
+    growth = series_growth(ts.load_daily_series(read_daily_units(spark, data_dir)), month, last[0].start,
+                           month_periods(month, month)[0].end)
+    lines = _report_names(spark).join(growth, "key", "left")
+    factor = F.when(F.col("units") > 0, F.coalesce("growth", F.lit(1.0))).otherwise(1.0)
+    return base.join(lines, "vertical", "left").select(
+        F.coalesce("key", "vertical").alias("vertical"), "channel", F.lit(month).alias("month"),
+        *[(F.col(c) * factor).alias(c) for c in ("budget", "orders", "units")])
