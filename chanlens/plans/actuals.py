@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlens.operators.attribution import attributed_sales
-from chanlens.operators.report import (
-    REPORT_COLUMNS, assemble_report, layout_frame, ordered_report,
-)
+from chanlens.operators.report import assemble_report, layout_frame, ordered_report
 from chanlens.operators.spend import panel_by_period, spend_by_period
 from chanlens.profiles import (
     DEFAULT_END, DEFAULT_START, NON_PERFORMANCE_CHANNELS, PERFORMANCE_CHANNELS, VERTICALS,
