@@ -1,9 +1,10 @@
 """Near-duplicate vectors by an epsilon grid order join.
 
-Unit vectors are turned onto their leading principal axes and sorted by the cells of a grid
-whose width is the largest distance of a link.  Consecutive vectors form intervals with a
-bounding box.  Two intervals are compared by halving them recursively, and parts whose boxes
-lie further apart than a link can span are skipped.
+Unit vectors are turned onto their leading principal axes, with the length of what the axes leave
+over as one more coordinate, and sorted by the cells of a grid whose width is the largest distance
+of a link.  Consecutive vectors form intervals, each with the bounding boxes of its parts.  Two
+intervals meet only if some of their boxes are near enough for a link.  They are compared by
+halving them recursively, and parts whose boxes lie further apart than that are skipped.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlens.llm.graph import components, settle
-from chanlens.llm.vectors import matrix, usable
+from chanlens.llm.vectors import matrix, of_one_length, usable
 
 COSINE = 0.95
 AXES = 6
 INTERVAL = 8_192
 LEAF = 512
+BOXES = pa.list_(pa.struct([("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64()))]))
 
 
 def principal_axes(units: DataFrame, axes: int = AXES) -> np.ndarray:
@@ -47,6 +49,13 @@ def principal_axes(units: DataFrame, axes: int = AXES) -> np.ndarray:
     return np.linalg.eigh(table[:-1, :-1] / table[-1, -1] - np.outer(mean, mean))[1][:, ::-1][:, :axes]
 
 
+def placed(x: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Coordinates that are never further apart than the vectors: along the axes, and the rest."""
+    along = x @ axes
+    rest = np.sqrt(((x - along @ axes.T) ** 2).sum(axis=1, keepdims=True))
+    return np.concatenate([along, rest], axis=1)
+
+
 def unit(x: np.ndarray) -> np.ndarray:
     x = x.astype(np.float64)
     x = x / np.maximum(np.abs(x).max(axis=1, keepdims=True), 1e-300) if x.size else x
@@ -56,52 +65,63 @@ def unit(x: np.ndarray) -> np.ndarray:
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
-    Two vectors are linked if their cosine, in double precision, is at least ``cosine``.
+    Two vectors of equal length are linked if their cosine, in double precision, is at least
+    ``cosine``.
     ``n_links`` counts direct links, ``component_id`` is the smallest id reachable over links,
     and ``kept`` marks that vector.  Zero vectors and those that ``vectors.usable`` leaves out
     link with nothing; rows that repeat an id share its result.
     """
     width = float(np.sqrt(2 - 2 * cosine))
     units = usable(vectors).where(F.exists("vector", lambda x: x != 0))
-    axes = principal_axes(units)
-    spark = vectors.sparkSession
+    spark, size = vectors.sparkSession, F.size("vector")
+    usual = units.agg(F.mode(size, True)).head()[0] or 0
+    leading = principal_axes(units.where(size == usual))
+
+    def axes(x: np.ndarray) -> np.ndarray:
+        """The principal axes of the usual length; vectors of any other keep their first ones."""
+        return leading if x.shape[1] == usual else np.eye(x.shape[1])[:, :AXES]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = unit(matrix(batch.column("vector"))) @ axes if batch.num_rows else np.zeros((0, 1))
+        for batch in of_one_length(batches):
+            x = unit(matrix(batch.column("vector")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id"), batch.column("vector"),
-                 pa.array(list(np.floor(at / width).astype(np.int32)), pa.list_(pa.int32()))],
-                ["vec_id", "vector", "cells"])
+                 pa.array(np.full(len(x), x.shape[1], np.int32)),
+                 pa.array(list(np.floor(placed(x, axes(x)) / width).astype(np.int32)), pa.list_(pa.int32()))],
+                ["vec_id", "vector", "size", "cells"])
 
     def intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= INTERVAL:
-                table = pa.Table.from_batches(waiting)
-                while len(table) >= INTERVAL:
-                    yield interval(table.slice(0, INTERVAL))
-                    table = table.slice(INTERVAL)
-                waiting = table.to_batches()
-        if sum(b.num_rows for b in waiting):
-            yield interval(pa.Table.from_batches(waiting))
+        table = None
+        for batch in of_one_length(batches):
+            if table and table.column("size")[0] != batch.column("size")[0]:
+                yield interval(table)
+                table = None
+            table = pa.concat_tables([*([table] if table else []), pa.Table.from_batches([batch])])
+            while len(table) >= INTERVAL:
+                yield interval(table.slice(0, INTERVAL))
+                table = table.slice(INTERVAL)
+        if table:
+            yield interval(table)
 
     def interval(table: pa.Table) -> pa.RecordBatch:
         ids, x = table.column("vec_id").to_numpy(), unit(matrix(table.column("vector")))
-        at = x @ axes
+        at, parts = placed(x, axes(x)), np.arange(0, len(x), LEAF)
+        boxes = [{"low": low, "high": high} for low, high in
+                 zip(np.minimum.reduceat(at, parts).tolist(), np.maximum.reduceat(at, parts).tolist())]
         return pa.RecordBatch.from_arrays(
-            [pa.array([int(ids.min())]), pa.array([list(at.min(axis=0))]), pa.array([list(at.max(axis=0))]),
+            [pa.array([int(ids.min())]), pa.array([x.shape[1]], pa.int32()), pa.array([boxes], BOXES),
              pa.array([ids.tobytes()], pa.binary()), pa.array([x.tobytes()], pa.binary())],
-            ["name", "low", "high", "ids", "vectors"])
+            ["name", "size", "boxes", "ids", "vectors"])
 
-    ordered = units.mapInArrow(cells, "vec_id long, vector array<double>, cells array<int>")
+    ordered = units.mapInArrow(cells, "vec_id long, vector array<double>, size int, cells array<int>")
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                        -(-units.count() // INTERVAL)))
-    blocks = settle(ordered.repartitionByRange(parts, "cells", "vec_id")
-                    .sortWithinPartitions("cells", "vec_id").mapInArrow(
-        intervals, "name long, low array<double>, high array<double>, ids binary, vectors binary"))
-    pairs = near_intervals(blocks.select("name", "low", "high"), width)
+    order = ("size", "cells", "vec_id")
+    blocks = settle(ordered.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
+        intervals, "name long, size int, boxes array<struct<low:array<double>,high:array<double>>>,"
+                   " ids binary, vectors binary"))
+    boxes = blocks.select("name", "size", F.explode("boxes").alias("box"))
+    pairs = near_intervals(boxes.select("name", "size", "box.low", "box.high"), width)
     sides = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("name"))
 
     def join(table: pa.Table) -> pa.Table:
@@ -112,7 +132,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             at = int(np.flatnonzero(names == name)[0])
             ids = np.frombuffer(table.column("ids")[at].as_buffer(), np.int64)
             x = np.frombuffer(table.column("vectors")[at].as_buffer(), np.float64).reshape(len(ids), -1)
-            sides.append((ids, x, x @ axes))
+            sides.append((ids, x, placed(x, axes(x))))
         return linked(*sides, pair[0] == pair[1], cosine, width)
 
     found = settle(sides.join(blocks.select("name", "ids", "vectors"), "name").groupBy("one", "two")
@@ -127,21 +147,22 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
 
 def near_intervals(boxes: DataFrame, width: float) -> DataFrame:
-    """``one, two``: pairs of intervals (also with itself) whose boxes are at most ``width`` apart.
+    """``one, two``: pairs of intervals (also with itself) with boxes at most ``width`` apart.
 
-    Boxes meet through the grid cells that they span on the first axis.
+    An interval has one row per box.  Boxes of vectors of one length meet through the grid cells
+    that they span on the first axis.
     """
     cell = F.explode(F.sequence(F.floor(F.col("low")[0] / width).cast("int"),
                                 F.floor(F.col("high")[0] / width).cast("int") + 1))
     near = F.explode(F.sequence(F.floor(F.col("low")[0] / width).cast("int"),
                                 F.floor(F.col("high")[0] / width).cast("int") + 1))
-    one = boxes.select(F.col("name").alias("one"), F.col("low").alias("l1"), F.col("high").alias("h1"),
+    one = boxes.select("size", F.col("name").alias("one"), F.col("low").alias("l1"), F.col("high").alias("h1"),
                        cell.alias("cell"))
-    two = boxes.select(F.col("name").alias("two"), F.col("low").alias("l2"), F.col("high").alias("h2"),
+    two = boxes.select("size", F.col("name").alias("two"), F.col("low").alias("l2"), F.col("high").alias("h2"),
                        near.alias("cell"))
     gap = F.expr("aggregate(arrays_zip(l1, h1, l2, h2), 0D, (s, x) ->"
                  " s + power(greatest(0D, x.l1 - x.h2, x.l2 - x.h1), 2))")
-    return (one.join(two, "cell").where("one <= two").where(gap <= width ** 2 + 1e-9)
+    return (one.join(two, ["size", "cell"]).where("one <= two").where(gap <= width ** 2 + 1e-9)
             .select("one", "two").distinct())
 
 

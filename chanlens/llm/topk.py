@@ -32,26 +32,26 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best among all other vectors.
 
     ``vectors`` has ``vec_id`` and ``embedding``; components are compared as
-    ``floor(1024 x)``, scores are integers, and ties go to the smaller id.  A query with fewer
-    candidates gets all of them.  See ``vectors.usable`` for the vectors that take no part.
+    ``floor(1024 x)``, scores are integers, and ties go to the smaller id.  Candidates are as long
+    as the query, and one with fewer of them gets all.  See ``vectors.usable`` for the vectors that take no part.
     """
     index = rounded(usable(vectors))
     # Pivots, and a first lower bound for every query's k-th score, come from a fixed sample.
     drawn = index.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
-    sample = np.array(drawn["vector"].tolist() or [[]], np.float64)[:len(drawn)]
-    sample_ids, pivots = drawn["vec_id"].to_numpy(), sample[:PIVOTS]
+    samples = {size: (some["vec_id"].to_numpy(), np.array(some["vector"].tolist(), np.float64))
+               for size, some in drawn.groupby(drawn["vector"].map(len))}
     count = index.count()
     slices, query_slices = (F.lit(max(1, -(-count // n))) for n in (SLICE_VECTORS, SLICE_QUERIES))
 
     def dealt(rows: DataFrame, own: str, own_slices: Column, other: str, others: Column) -> DataFrame:
         return rows.select(
-            "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), own_slices).cast("int").alias(own),
+            "vec_id", "vector", F.size("vector").alias("size"), F.pmod(F.xxhash64("vec_id"), own_slices).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), others.cast("int") - 1)).alias(other))
 
     queries = index.where(is_query)
     query_slices = F.lit(max(1, -(-queries.count() // SLICE_QUERIES)))
-    left = dealt(index, "i", slices, "q", query_slices).groupBy("i", "q")
-    right = dealt(queries, "q", query_slices, "i", slices).groupBy("i", "q")
+    left = dealt(index, "i", slices, "q", query_slices).groupBy("size", "i", "q")
+    right = dealt(queries, "q", query_slices, "i", slices).groupBy("size", "i", "q")
 
     def search(these: pa.Table, those: pa.Table) -> pa.Table:
         if not len(these) or not len(those):
@@ -60,6 +60,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         query_ids, q = those.column("vec_id").to_numpy(), matrix(those.column("vector"))
         exact = max(abs(x).max(), abs(q).max()) < 2 ** 52 / x.shape[1] / max(abs(x).max(), 1)
         points, asked = x.astype(np.float64), q.astype(np.float64)
+        # A length too rare for the sample takes its pivots from the slice.
+        sample_ids, sample = samples.get(x.shape[1], (ids[:SAMPLE], points[:SAMPLE]))
+        pivots = sample[:PIVOTS]
         far = distances(points, pivots)
         pivot = far.argmin(axis=1)
         far = far[np.arange(len(x)), pivot]
@@ -73,13 +76,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         to_pivot = distances(asked, pivots)[:, pivot[rings]]
         gap = np.maximum(0, np.maximum(to_pivot - far[ends - 1], far[rings] - to_pivot))
         bound = ((asked ** 2).sum(axis=1)[:, None] + np.maximum.reduceat(norm, rings) - gap ** 2) / 2
+        # More than rounding can take off a distance or a score.
+        slack = 1e-6 * (1 + sum((part ** 2).sum(axis=1).max() for part in (asked, points, sample)))
         first = asked @ sample.T
         first[query_ids[:, None] == sample_ids] = -np.inf
-        floor = (np.partition(first, -k, axis=1)[:, -k] if first.shape[1] >= k
+        floor = (np.partition(first, -k, axis=1)[:, -k] - slack if first.shape[1] >= k
                  else np.full(len(q), -np.inf))
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(q)
         values = (points, asked) if exact else (x, q)
-        slack = 1e-9 * (abs(bound).max() + 1)
         for ring in np.argsort(-bound.max(axis=0)):
             open_ = np.flatnonzero(bound[:, ring] + slack >= floor)
             if not len(open_):
