@@ -77,6 +77,27 @@ def minimisers(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
     return np.unique(place[row[:len(place)] == row[window - 1:]])
 
 
+def begun_alike(suffixes: DataFrame) -> DataFrame:
+    """The rows of ``key, gram, place`` whose first words another document has too.
+
+    Suffixes are sorted by their first words, then by document, so one that begins like another
+    document's has it in its run of equal rows.  A run at the edge of a batch may go on in the next
+    one and stays whole; comparing the words around its suffixes settles it.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                gram, key = batch.column("gram").to_numpy(), batch.column("key").to_numpy()
+                starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+                ends = np.append(starts[1:], len(gram))
+                several = key[starts] != key[ends - 1]
+                several[[0, -1]] = True
+                yield batch.filter(pa.array(np.repeat(several, ends - starts)))
+
+    return sorted_by(suffixes, "gram", "key").mapInArrow(keep, suffixes.schema)
+
+
 def packed_words(words: np.ndarray) -> pa.Array:
     """One binary value per row: three bytes of every word's hash, the first word first."""
     data = np.ascontiguousarray(words.view(np.uint8).reshape(*words.shape, 4)[..., :3])
@@ -135,13 +156,13 @@ def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFram
         surround, "gram long, key long, place int, before binary, after binary")
 
 
-def sorted_by(suffixes: DataFrame, side: str) -> DataFrame:
-    """The suffixes in the order of their first words, then of the words on one side.
+def sorted_by(suffixes: DataFrame, *order: str) -> DataFrame:
+    """The suffixes in one order over all partitions.
 
-    The key keeps a passage that very many documents hold from landing in one partition.
+    An order that ends with the key keeps a passage that very many documents hold from landing in
+    one partition.
     """
     parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ("gram", side, "key")
     return suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
@@ -153,7 +174,7 @@ def with_match_after(suffixes: DataFrame, reach: int) -> DataFrame:
                 shared = matched(batch.column("gram").to_numpy(), unpacked_words(batch.column("after"), reach))
                 yield batch.append_column("right", pa.array(shared.astype(np.int32)))
 
-    return sorted_by(suffixes, "after").mapInArrow(
+    return sorted_by(suffixes, "gram", "after", "key").mapInArrow(
         measure, "gram long, key long, place int, before binary, after binary, right int")
 
 
@@ -222,7 +243,7 @@ def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int
              pa.nulls(n, pa.bool_()) if later is None else pa.array(np.full(n, later)),
              pa.nulls(n, pa.int64()) if passage is None else pa.array(passage.view(np.int64))], names)
 
-    ordered = sorted_by(with_match_after(suffixes, reach), "before")
+    ordered = sorted_by(with_match_after(suffixes, reach), "gram", "before", "key")
     return ordered.mapInArrow(
         extend, "key long, start int, stop int, other long, later boolean, passage long")
 
@@ -289,9 +310,7 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     starts = settle(suffix_starts(docs, least_words, leading_words))
     flat = starts.select("key", F.explode(F.arrays_zip("grams", "places")).alias("x")).select(
         "key", F.col("x.grams").alias("gram"), F.col("x.places").alias("place"))
-    several = (flat.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-               .where("low < high").select("gram"))
-    hits = (flat.join(several, "gram", "left_semi").groupBy("key")
+    hits = (begun_alike(flat).groupBy("key")
             .agg(F.sort_array(F.collect_set("place")).alias("places")))
     suffixes = contexts(with_key(docs).join(hits, "key"), least_words, leading_words)
     spans = joined_spans(decided(settle(compare_neighbours(suffixes, least_words, leading_words))))
