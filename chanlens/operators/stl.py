@@ -2,10 +2,10 @@
 1990, Journal of Official Statistics 6(1)), additive and non-robust.
 
 This is the per-series NumPy kernel run inside Spark tasks (one daily series per
-call).  Without robustness weights every smoother in the procedure is linear in
-the data for a fixed series length, so each one is built once as a matrix and
-the inner passes become matrix-vector products.  The smoothers follow the
-original procedure: cycle-subseries LOESS extended by one point at each end,
+call).  Without robustness weights every smoother in the procedure is a weighted
+sum over a short span, with weights that depend on the series' length alone.  They
+are built once per length and take memory in proportion to it.  The smoothers follow
+the original procedure: cycle-subseries LOESS extended by one point at each end,
 low-pass filter (moving averages of period, period and 3, then LOESS), trend
 LOESS, all with tricube weights and local linear fits.
 """
@@ -13,6 +13,7 @@ LOESS, all with tricube weights and local linear fits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -32,6 +33,26 @@ class StlSettings:
 DEFAULT_STL = StlSettings()
 
 
+class Smoother(NamedTuple):
+    """Each smoothed value is the sum of the values at its ``places`` times their ``weights``."""
+
+    places: np.ndarray
+    weights: np.ndarray
+
+    def __call__(self, y: np.ndarray) -> np.ndarray:
+        return (self.weights * y[self.places]).sum(axis=1)
+
+
+def smoother(fits: list[tuple[np.ndarray, np.ndarray]]) -> Smoother:
+    """One smoother from the places and weights of every value; shorter ones are filled with 0."""
+    shape = len(fits), max(len(places) for places, _ in fits)
+    out = Smoother(np.zeros(shape, int), np.zeros(shape))
+    for row, (places, weights) in enumerate(fits):
+        out.places[row, :len(places)] = places
+        out.weights[row, :len(places)] = weights
+    return out
+
+
 def _odd_at_least_3(x: int) -> int:
     x = max(3, x)
     return x + 1 if x % 2 == 0 else x
@@ -62,103 +83,70 @@ def _local_weights(n: int, span: int, deg: int, xs: float, nleft: int, nright: i
         if np.sqrt(spread) > 0.001 * (n - 1):
             slope = (xs - centre) / spread
             w = w * (slope * (j - centre) + 1.0)
-    out = np.zeros(n)
-    out[nleft - 1:nright] = w
-    return out
+    return w
 
 
-def loess_matrix(n: int, span: int, deg: int) -> np.ndarray:
-    """Matrix of the LOESS smoother of ``span`` points evaluated at every position."""
-    m = np.zeros((n, n))
-    if n < 2:
-        m[0, 0] = 1.0
-        return m
-    if span >= n:
-        windows = [(1, n)] * n
-    else:
-        half = (span + 1) // 2
-        nleft, nright = 1, span
-        windows = []
-        for i in range(1, n + 1):
-            if i > half and nright != n:
-                nleft += 1
-                nright += 1
-            windows.append((nleft, nright))
-    for i, (lo, hi) in enumerate(windows, start=1):
-        w = _local_weights(n, span, deg, float(i), lo, hi)
-        if w is None:
-            m[i - 1, i - 1] = 1.0
-        else:
-            m[i - 1] = w
-    return m
-
-
-def subseries_matrix(n: int, period: int, span: int, deg: int) -> np.ndarray:
+def loess_fits(n: int, span: int, deg: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places (from 0) and weights of the LOESS fit of ``span`` points at every position."""
+    width, half = min(span, n), (span + 1) // 2
+    fits = []
+    for i in range(1, n + 1):
+        first = min(max(1, i - half + 1), n - width + 1)
+        w = _local_weights(n, span, deg, float(i), first, first + width - 1) if n > 1 else None
+        fits.append((np.array([i - 1]), np.ones(1)) if w is None
+                    else (np.arange(first - 1, first - 1 + width), w))
+    return fits
+
+
+def subseries_smoother(n: int, period: int, span: int, deg: int) -> Smoother:
     """Smooth each cycle-subseries and extend it one cycle at both ends.
 
     Maps a series of length n to the extended seasonal of length n + 2 * period.
     """
-    out = np.zeros((n + 2 * period, n))
-    for j in range(1, period + 1):
-        k = (n - j) // period + 1
-        idx = np.arange(j - 1, n, period)[:k]
-        smooth = loess_matrix(k, span, deg)
-        first = _local_weights(k, span, deg, 0.0, 1, min(span, k))
-        last = _local_weights(k, span, deg, float(k + 1), max(1, k - span + 1), k)
-        rows = [first if first is not None else smooth[0]]
-        rows.extend(smooth)
-        rows.append(last if last is not None else smooth[k - 1])
-        for m, row in enumerate(rows):
-            out[m * period + (j - 1), idx] = row
-    return out
+    out = [None] * (n + 2 * period)
+    for j in range(period):
+        k = (n - j - 1) // period + 1
+        width = min(span, k)
+        fits = loess_fits(k, span, deg)
+        before = _local_weights(k, span, deg, 0.0, 1, width)
+        after = _local_weights(k, span, deg, float(k + 1), k - width + 1, k)
+        fits = [fits[0] if before is None else (np.arange(width), before), *fits,
+                fits[-1] if after is None else (np.arange(k - width, k), after)]
+        out[j::period] = [(j + period * places, weights) for places, weights in fits]
+    return smoother(out)
 
 
-def _moving_average(length: int, span: int) -> np.ndarray:
-    rows = length - span + 1
-    m = np.zeros((rows, length))
-    for i in range(rows):
-        m[i, i:i + span] = 1.0 / span
-    return m
+def _moving_average(y: np.ndarray, span: int) -> np.ndarray:
+    return np.convolve(y, np.full(span, 1.0 / span), "valid")
 
 
-def stl_operators(n: int, settings: StlSettings = DEFAULT_STL,
-                  cache: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Linear maps (seasonal, trend) = (A @ y, B @ y) for a series of length n.
+def stl_smoothers(n: int, settings: StlSettings = DEFAULT_STL,
+                  cache: dict | None = None) -> tuple[Smoother, Smoother, Smoother]:
+    """The cycle-subseries, low-pass and trend smoothers for a series of length n.
 
-    ``cache`` (keyed by length and settings) lets one task reuse the maps across
-    the many series of equal length it decomposes.
+    ``cache`` (keyed by length and settings) lets one task reuse them across the many
+    series of equal length it decomposes.
     """
     if cache is not None and (n, settings) in cache:
         return cache[(n, settings)]
-    p = max(2, settings.period)
-    ns = _odd_at_least_3(settings.seasonal)
-    nt = _odd_at_least_3(settings.trend)
-    nl = _odd_at_least_3(settings.low_pass)
-    sub = subseries_matrix(n, p, ns, settings.seasonal_deg)
-    low = (loess_matrix(n, nl, settings.low_pass_deg)
-           @ _moving_average(n + 2, 3)
-           @ _moving_average(n + p + 1, p)
-           @ _moving_average(n + 2 * p, p))
-    trend_smoother = loess_matrix(n, nt, settings.trend_deg)
-    middle = np.zeros((n, n + 2 * p))
-    middle[:, p:p + n] = np.eye(n)
-    seasonal_of_detrended = (middle - low) @ sub      # y - trend -> seasonal
-    eye = np.eye(n)
-    seasonal_op = np.zeros((n, n))
-    trend_op = np.zeros((n, n))
-    for _ in range(settings.inner):
-        seasonal_op = seasonal_of_detrended @ (eye - trend_op)
-        trend_op = trend_smoother @ (eye - seasonal_op)
+    found = (subseries_smoother(n, max(2, settings.period), _odd_at_least_3(settings.seasonal),
+                                settings.seasonal_deg),
+             smoother(loess_fits(n, _odd_at_least_3(settings.low_pass), settings.low_pass_deg)),
+             smoother(loess_fits(n, _odd_at_least_3(settings.trend), settings.trend_deg)))
     if cache is not None:
-        cache[(n, settings)] = (seasonal_op, trend_op)
-    return seasonal_op, trend_op
+        cache[(n, settings)] = found
+    return found
 
 
 def stl_decompose(y: np.ndarray, settings: StlSettings = DEFAULT_STL,
                   cache: dict | None = None):
     """Seasonal, trend and remainder of one regular series (remainder = y - both)."""
     y = np.asarray(y, dtype=float)
-    seasonal_op, trend_op = stl_operators(len(y), settings, cache)
-    seasonal = seasonal_op @ y
-    trend = trend_op @ y
+    cycles, low_pass, trend_of = stl_smoothers(len(y), settings, cache)
+    period, trend = max(2, settings.period), np.zeros(len(y))
+    for _ in range(settings.inner):
+        extended = cycles(y - trend)
+        level = _moving_average(_moving_average(_moving_average(extended, period), period), 3)
+        seasonal = extended[period:period + len(y)] - low_pass(level)
+        trend = trend_of(y - seasonal)
     return seasonal, trend, y - seasonal - trend

@@ -7,7 +7,7 @@ import pytest
 
 from chanlens.operators import timeseries as ts
 from chanlens.operators.arima import fit_ar1_drift, forecast_path, profile_loglik
-from chanlens.operators.stl import stl_decompose
+from chanlens.operators.stl import stl_decompose, stl_smoothers
 
 
 # --- a plain, loop-by-loop STL (Cleveland et al. 1990), used as the reference ---
@@ -216,3 +216,14 @@ def test_flight_terms_are_truncated(spark):
     rollup = {r["vertical"]: r for r in ts.vertical_rollup(
         ts.forecast_summary(loaded, date(2023, 3, 20), 5)).collect()}
     assert rollup["flight"]["series"] == 1 and rollup["flight"]["fitted"] == 1
+
+
+def test_decomposition_needs_memory_in_proportion_to_the_days():
+    size = {n: sum(part.nbytes for smoother in stl_smoothers(n) for part in smoother)
+            for n in (500, 5000)}
+    assert size[5000] < 11 * size[500]
+    days = np.arange(5000)
+    _, trend, remainder = stl_decompose(100 + 0.5 * days + np.array([6, -1, -1, -1, -1, -1, -1.0])[days % 7])
+    inner = slice(200, -200)  # the ends, fitted from one side, reach some weeks inwards
+    assert np.abs(remainder[inner]).max() < 1e-6
+    assert np.abs(trend - 100 - 0.5 * days)[inner].max() < 1e-6
