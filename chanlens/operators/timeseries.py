@@ -337,3 +337,33 @@ def vertical_rollup(summary: DataFrame) -> DataFrame:
                  F.sum(F.when(ok, F.col("projected"))).alias("projected")))
 
 
+def range_backtest(loaded: DataFrame, h: int = 10, periods: int = 4, min_days: int = 28,
+                   deviations: float = 1.96, settings: StlSettings = DEFAULT_STL) -> DataFrame:
+    """How often the range around a forecast total held the true one, per regular series.
+
+    Each series is forecast for its last ``periods`` stretches of ``h`` days, each time from the
+    days before, of which there must be ``min_days``.  ``held`` counts the totals within
+    ``deviations`` of their forecast; ``mean_miss`` is the mean of actual less forecast totals.
+    Series too short for a single stretch give no row.
+    """
+    trial = F.explode(F.sequence(F.lit(1), F.lit(periods)))
+    trials = (series_profile(loaded).where(F.col("status") == "ok")
+              .select("series", "days", "last_day", trial.alias("trial"))
+              .where(F.col("days") - F.col("trial") * h >= min_days)
+              .select("series", F.date_sub("last_day", F.col("trial") * h).alias("cut")))
+    # Every stretch is fitted as a series of its own, named after its last known day.
+    rows = (loaded.join(trials, "series")
+            .select(F.concat_ws(" ", "cut", "series").alias("series"), "cut", "day", "units"))
+    fits = (arima_drift_fit(rows.where("day <= cut").select("series", "day", "units"), settings)
+            .withColumn("sd", error_of_sum(F.col("phi"), F.col("sigma2"), h)))
+    totals = (series_forecast(fits, h, keep=("sd",)).groupBy("series")
+              .agg(F.sum("forecast").alias("forecast"), F.max("sd").alias("sd")))
+    actual = (rows.where((F.col("day") > F.col("cut")) & (F.col("day") <= F.date_add("cut", h)))
+              .groupBy("series").agg(F.sum("units").alias("actual")))
+    miss = F.col("actual") - F.col("forecast")
+    return (totals.join(actual, "series")
+            .groupBy(F.expr("substring(series, 12)").alias("series"))
+            .agg(F.count(F.lit(1)).alias("periods"),
+                 F.count_if(F.abs(miss) <= deviations * F.col("sd")).alias("held"),
+                 F.avg(miss).alias("mean_miss"), F.avg("sd").alias("mean_sd"))
+            .withColumn("share_held", F.col("held") / F.col("periods")))

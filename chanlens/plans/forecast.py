@@ -125,6 +125,11 @@ def projection_range(spark: SparkSession, data_dir: str, start=DEFAULT_PERIOD_ST
     return ts.projection_range(_loaded(spark, data_dir), as_date(start), h)
 
 
+def forecast_range_backtest(spark: SparkSession, data_dir: str, h: int = DEFAULT_HORIZON) -> DataFrame:
+    """How often the 95% range of ``projection_range`` would have held each series' true total."""
+    return ts.range_backtest(_loaded(spark, data_dir), h)
+
+
 def series_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each series best splits into two levels, to choose its training start."""
     return shifts.level_shift(_loaded(spark, data_dir))

@@ -227,3 +227,27 @@ def test_decomposition_needs_memory_in_proportion_to_the_days():
     inner = slice(200, -200)  # the ends, fitted from one side, reach some weeks inwards
     assert np.abs(remainder[inner]).max() < 1e-6
     assert np.abs(trend - 100 - 0.5 * days)[inner].max() < 1e-6
+
+
+def test_range_backtest_equals_single_forecasts(spark):
+    first, h = date(2023, 1, 1), 10
+    values = {"hotel": _weekly(80, seed=5), "a b/c": _weekly(52, seed=6), "bus": _weekly(37, seed=7)}
+    values["hotel"][-5] += 5000  # a day that no forecast could know
+    rows = [(name, first + timedelta(days=i), float(v)) for name, y in values.items()
+            for i, v in enumerate(y)]
+    loaded = spark.createDataFrame(rows, "series string, day date, units double")
+    found = {r["series"]: r for r in ts.range_backtest(loaded, h).collect()}
+    assert {name: r["periods"] for name, r in found.items()} == {"hotel": 4, "a b/c": 2}
+    for name, row in found.items():
+        y, misses, held = values[name], [], 0
+        for cut in [len(y) - h * k for k in range(1, row["periods"] + 1)]:
+            seasonal, _, _ = stl_decompose(y[:cut])
+            z = y[:cut] - seasonal
+            phi, mu, sigma2 = fit_ar1_drift(np.diff(z))
+            path = forecast_path(z[-1], z[-1] - z[-2], phi, mu, seasonal[-7:], h)
+            weights = np.cumsum(np.cumsum(phi ** np.arange(h)))
+            misses.append(y[cut:cut + h].sum() - path.sum())
+            held += abs(misses[-1]) <= 1.96 * np.sqrt(sigma2 * (weights ** 2).sum())
+        assert row["held"] == held and row["share_held"] == held / row["periods"]
+        assert row["mean_miss"] == pytest.approx(np.mean(misses), rel=1e-6, abs=1e-6)
+    assert found["hotel"]["held"] < 4
