@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from chanlens.operators.measures import block_measures, label_totals, line_totals, measures
+from chanlens.operators.measures import (
+    block_measures, label_totals, line_totals, measures, order_label_grain,
+)
 
 SCHEMA = "vertical string, label string, order_id string, discount double, units double, " \
          "in_cohort boolean"
@@ -67,3 +69,29 @@ def test_block_row_folds_labels_into_a_map(spark):
     block = block_measures(m, ["vertical"]).first()
     assert block["line_orders"] == 2 and block["line_units"] == 4.5
     assert block["labels"]["crm"]["orders"] == 2
+
+
+def test_orders_are_dealt_out_over_all_tasks_of_the_session(spark):
+    """One task for all small partitions would hold more orders the larger the exports are."""
+    rows = spark.range(2000).select(
+        F.lit("bus").alias("vertical"), F.lit("crm").alias("label"),
+        F.col("id").cast("string").alias("order_id"), F.lit(10.0).alias("discount"),
+        F.lit(1.0).alias("units"), F.lit(False).alias("in_cohort"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = [r["count"] for r in order_label_grain(rows, ["vertical"])
+             .groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == tasks and max(sizes) < 2 * 2000 / tasks
+
+
+def test_rows_without_an_order_count_each_amount_once_wherever_they_are_read(spark):
+    rows = spark.range(0, 3000, 1, 6).select(
+        F.lit("int_flight").alias("vertical"), F.lit("crm").alias("label"),
+        F.lit(None).cast("string").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, (F.col("id") % 3 + 1) * 10.0).alias("discount"),
+        F.lit(1.0).alias("units"), F.lit(True).alias("in_cohort"))
+    m = measures(rows, ["vertical"])
+    for row in (label_totals(m).first(), line_totals(m).first()):
+        assert (row["orders"], row["rows"], row["units"]) == (0, 3000, 3000.0)
+        assert (float(row["disc_once"]), float(row["disc_rows"])) == (60.0, 30000.0)
+        assert row["cohort_units"] == 3000.0
+    assert line_totals(m).first()["cohort_orders"] == 0
