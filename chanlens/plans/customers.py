@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chanlens.functions.text import phone_suffix
 from chanlens.operators.attribution import attributed_sales
-from chanlens.operators.measures import label_totals, measures, voucher_cost
+from chanlens.operators.measures import dealt_by, label_totals, measures, voucher_cost
 from chanlens.plans.actuals import channel_report
 from chanlens.profiles import (
     CHANNEL_LABEL, DEFAULT_END, DEFAULT_START, PROFILES, as_date, single_period,
@@ -31,10 +31,11 @@ def customer_key(phone: str = "phone") -> Column:
 def first_seen(history: DataFrame) -> DataFrame:
     """The first day each (line, customer) has a kept row; rows without a customer are left out.
 
-    A hash aggregate with a map-side partial stage, so a customer holding a
-    large share of the rows is reduced to one row per task before the shuffle.
+    Most customers have few rows, so these are dealt out by customer before they are reduced.
     """
-    return (history.where(F.col("customer").isNotNull() & F.col("day").isNotNull())
+    days = (history.where(F.col("customer").isNotNull() & F.col("day").isNotNull())
+            .select("vertical", "customer", "day"))
+    return (dealt_by(days, "vertical", "customer")
             .groupBy("vertical", "customer").agg(F.min("day").alias("first_day")))
 
 
@@ -45,12 +46,17 @@ def new_customer_orders(window_rows: DataFrame, seen: DataFrame, start) -> DataF
     join carries one row per order, not one per ticket) and then joined to the
     first day of their customer; a customer is new when that day is not before
     ``start``.  The flight export's own flag wins where it is filled.  An order
-    whose rows carry two phone numbers keeps a row for each.
+    whose rows carry two phone numbers keeps a row for each.  Orders without a
+    customer match nothing and are dealt out by their id, so that they do not all meet.
     """
-    orders = (window_rows.where(F.col("order_id").isNotNull())
+    rows = (window_rows.where(F.col("order_id").isNotNull())
+            .select("vertical", "label", "order_id", "customer", "new_user"))
+    orders = (dealt_by(rows, "order_id")
               .groupBy("vertical", "label", "order_id", "customer")
               .agg(F.max(F.col("new_user").cast("int")).alias("flagged")))
-    joined = orders.join(seen, ["vertical", "customer"], "left")
+    owner = F.coalesce("customer", F.concat(F.lit("no customer "), "order_id"))
+    joined = dealt_by(orders.withColumn("owner", owner), "vertical", "owner").join(
+        seen.withColumnRenamed("customer", "owner"), ["vertical", "owner"], "left")
     by_history = F.when(F.col("customer").isNotNull(),
                         F.col("first_day") >= F.lit(as_date(start)))
     is_new = F.when(F.col("flagged").isNotNull(), F.col("flagged") == 1).otherwise(by_history)
@@ -95,14 +101,14 @@ def count_new_customers(flagged: DataFrame, line_totals: bool = False) -> DataFr
         "vertical", "order_id", "customer", "is_new",
         (F.explode(F.array(F.col("label"), F.lit("total"))) if line_totals
          else F.col("label")).alias("label"))
-    orders = (keyed.groupBy("vertical", "label", "order_id")
+    orders = (dealt_by(keyed, "order_id").groupBy("vertical", "label", "order_id")
               .agg(F.max(F.col("is_new").isNotNull()).alias("known"),
                    F.max(F.coalesce(F.col("is_new"), F.lit(False))).alias("new"))
               .groupBy("vertical", "label")
               .agg(F.count(F.lit(1)).alias("orders"),
                    F.count_if("known").alias("known_orders"),
                    F.count_if("new").alias("new_orders")))
-    customers = (keyed.where(F.col("is_new") & F.col("customer").isNotNull())
+    customers = (dealt_by(keyed.where(F.col("is_new") & F.col("customer").isNotNull()), "customer")
                  .groupBy("vertical", "label", "customer").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("vertical", "label").agg(F.count(F.lit(1)).alias("new_customers")))
     counts = orders.join(customers, ["vertical", "label"], "left")

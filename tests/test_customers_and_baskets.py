@@ -199,3 +199,15 @@ def test_new_customer_counts_with_a_hot_customer(spark):
                for r in count_new_customers(base.repartition(int(partitions)), True).collect()}
         assert got == expected
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_orders_without_a_customer_do_not_all_meet_in_one_task(spark):
+    orders = spark.range(2000).selectExpr(
+        "'bus' as vertical", "'crm' as label", "cast(id as string) as order_id",
+        "if(id < 0, 'x', null) as customer", "cast(null as boolean) as new_user")
+    seen = spark.createDataFrame([("bus", "9121234567", date(2023, 3, 1))],
+                                 "vertical string, customer string, first_day date")
+    found = new_customer_orders(orders, seen, date(2023, 7, 1))
+    sizes = [r["count"] for r in found.where("is_new is null")
+             .groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
