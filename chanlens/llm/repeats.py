@@ -7,7 +7,8 @@ before.  In each order the neighbours of a suffix tell how far it matches any ot
 It is then extended to the length of a passage, some words to the left and the rest to the right,
 only where both sides allow it, and the passages this gives are compared.  A window is as wide as
 the shortest passage minus one word run, so every passage of that length holds a suffix and is one
-of its extensions.
+of its extensions.  Where a text repeats a few words over and over, a suffix starts at every
+repetition; those with the same words all around them are kept as one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlens.llm.arrays import WordReader, constants, grams, mix, text_parts
+from chanlens.llm.arrays import Words, WordReader, constants, grams, mix, text_parts
 from chanlens.llm.graph import settle
 from chanlens.llm.rows import packed, unpacked
 
@@ -35,7 +36,11 @@ def with_key(docs: DataFrame) -> DataFrame:
 
 def suffix_starts(docs: DataFrame, least_words: int = LEAST_WORDS,
                   leading_words: int = LEADING_WORDS) -> DataFrame:
-    """``key, doc_id, grams, places``: each document's suffixes and their first words' hashes."""
+    """``key, doc_id, grams, places, lasts``: each document's suffixes and their first words' hashes.
+
+    A suffix that a text goes on repeating starts at its place for the first time, and at its
+    last for the last time.
+    """
     window = least_words - leading_words + 1
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,20 +52,38 @@ def suffix_starts(docs: DataFrame, least_words: int = LEAST_WORDS,
                 hashes, at = grams(words, leading_words)
                 first = np.searchsorted(words.row, words.row[at])
                 chosen = minimisers(hashes, words.row[at], window)
+                fresh = ~repeated(words, at[chosen], least_words - leading_words, leading_words)
+                last, chosen = at[chosen[np.roll(fresh, -1)]], chosen[fresh]
                 sizes = np.bincount(words.row[at[chosen]], minlength=part.stop - part.first)
                 ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 lists.append((pa.ListArray.from_arrays(ends, pa.array(hashes[chosen].view(np.int64))),
-                              pa.ListArray.from_arrays(
-                                  ends, pa.array((at - first)[chosen].astype(np.int32)))))
+                              *(pa.ListArray.from_arrays(
+                                  ends, pa.array((x - first[chosen]).astype(np.int32)))
+                                for x in (at[chosen], last))))
             if lists:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), batch.column("doc_id"),
                      *(pa.concat_arrays(x) for x in zip(*lists))],
-                    ["key", "doc_id", "grams", "places"])
+                    ["key", "doc_id", "grams", "places", "lasts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_key(docs).mapInArrow(
-        select, f"key long, doc_id {kind}, grams array<long>, places array<int>")
+        select, f"key long, doc_id {kind}, grams array<long>, places array<int>, lasts array<int>")
+
+
+def repeated(words: Words, start: np.ndarray, reach: int, leading_words: int) -> np.ndarray:
+    """Which suffixes have the same words as the one before them, from ``reach`` words before their
+    start to ``reach`` words after their first ones."""
+    same = np.arange(1, len(start))
+    for k in range(-reach, leading_words + reach):
+        one, two = start[same - 1] + k, start[same] + k
+        inside = (one >= 0) & (two < len(words.row))
+        same, one, two = same[inside], one[inside], two[inside]
+        row = words.row[start[same]]
+        same = same[(words.hash[one] == words.hash[two]) & (words.row[one] == row) & (words.row[two] == row)]
+    found = np.zeros(len(start), bool)
+    found[same] = True
+    return found
 
 
 def minimisers(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
@@ -78,7 +101,7 @@ def minimisers(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
 
 
 def begun_alike(suffixes: DataFrame) -> DataFrame:
-    """The rows of ``key, gram, place`` whose first words another document has too.
+    """The rows of ``key, gram, place, last`` whose first words another document has too.
 
     Suffixes are sorted by their first words, then by document, so one that begins like another
     document's has it in its run of equal rows.  A run at the edge of a batch may go on in the next
@@ -136,7 +159,7 @@ def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFram
                 places = batch.column("places").slice(part.first, part.stop - part.first)
                 sizes = places.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
                 row = np.repeat(np.arange(len(sizes)), sizes)
-                place = places.flatten().to_numpy()
+                place, last = (places.flatten().field(x).to_numpy() for x in ("place", "last"))
                 start = np.searchsorted(words.row, row) + place
                 short = (words.hash >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                 around = np.zeros((2, len(start), reach), np.uint32)
@@ -148,12 +171,12 @@ def contexts(found: DataFrame, least_words: int, leading_words: int) -> DataFram
                 key = batch.column("key").slice(part.first).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[np.searchsorted(at, start)].view(np.int64)), key,
-                     pa.array(place, pa.int32()),
+                     pa.array(place, pa.int32()), pa.array(last, pa.int32()),
                      *map(packed_words, around)],
-                    ["gram", "key", "place", "before", "after"])
+                    ["gram", "key", "place", "last", "before", "after"])
 
     return found.select("key", "text", "places").mapInArrow(
-        surround, "gram long, key long, place int, before binary, after binary")
+        surround, "gram long, key long, place int, last int, before binary, after binary")
 
 
 def sorted_by(suffixes: DataFrame, *order: str) -> DataFrame:
@@ -175,7 +198,7 @@ def with_match_after(suffixes: DataFrame, reach: int) -> DataFrame:
                 yield batch.append_column("right", pa.array(shared.astype(np.int32)))
 
     return sorted_by(suffixes, "gram", "after", "key").mapInArrow(
-        measure, "gram long, key long, place int, before binary, after binary, right int")
+        measure, "gram long, key long, place int, last int, before binary, after binary, right int")
 
 
 def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int) -> DataFrame:
@@ -197,7 +220,7 @@ def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int
 
     def compared(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         n = batch.num_rows
-        gram, key, place = (batch.column(c).to_numpy() for c in ("gram", "key", "place"))
+        gram, key, place, last = (batch.column(c).to_numpy() for c in ("gram", "key", "place", "last"))
         split = (gram == gram[0]) | (gram == gram[-1])
         words, sums = [], []
         for side, seed in (("before", 31), ("after", 37)):
@@ -227,13 +250,13 @@ def compare_neighbours(suffixes: DataFrame, least_words: int, leading_words: int
             first[at, left] = ~is_later & (high > low) & ~split[at]
             other[at, left] = np.where(is_later, low, high)
             open_ = np.flatnonzero(split[at] & ~is_later)
-            start = place[at[open_]] - left
-            yield spans(key[at[open_]], start, start + least_words, high[open_], None, passage[open_])
+            start, stop = place[at[open_]] - left, last[at[open_]] - left + least_words
+            yield spans(key[at[open_]], start, stop, high[open_], None, passage[open_])
         for chosen, is_later in ((first, False), (later, True)):
             edges = np.diff(np.pad(chosen, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             row, least = np.nonzero(edges == 1)
             most = np.nonzero(edges == -1)[1] - 1
-            yield spans(key[row], place[row] - most, place[row] - least + least_words,
+            yield spans(key[row], place[row] - most, last[row] - least + least_words,
                         other[row, least], is_later, None)
 
     def spans(key, start, stop, other, later: bool | None, passage) -> pa.RecordBatch:
@@ -308,10 +331,10 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS,
     ASCII white space and compared as they are.  Null and short texts hold no passages.
     """
     starts = settle(suffix_starts(docs, least_words, leading_words))
-    flat = starts.select("key", F.explode(F.arrays_zip("grams", "places")).alias("x")).select(
-        "key", F.col("x.grams").alias("gram"), F.col("x.places").alias("place"))
+    flat = starts.select("key", F.explode(F.arrays_zip("grams", "places", "lasts")).alias("x")).select(
+        "key", F.col("x.grams").alias("gram"), F.col("x.places").alias("place"), F.col("x.lasts").alias("last"))
     hits = (begun_alike(flat).groupBy("key")
-            .agg(F.sort_array(F.collect_set("place")).alias("places")))
+            .agg(F.sort_array(F.collect_set(F.struct("place", "last"))).alias("places")))
     suffixes = contexts(with_key(docs).join(hits, "key"), least_words, leading_words)
     spans = joined_spans(decided(settle(compare_neighbours(suffixes, least_words, leading_words))))
     return spans, starts.select("key", "doc_id").distinct()

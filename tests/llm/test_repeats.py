@@ -40,6 +40,29 @@ def test_frequent_words_hide_no_passage(spark, batch_rows):
             assert {k for s in spans for k in range(*s)} == covered(words, size, known)
 
 
+def test_words_repeated_over_and_over_add_few_suffixes_and_are_cut_whole(spark):
+    def text(seed: int, unit: str, times: int) -> list[str]:
+        return prose(seed, 40) + unit.split() * times + prose(seed + 1, 40)
+
+    units = ("no", "so on", "one two three")
+    words = {i: text(10 * i, units[i % 3], (40, 90, 300)[i // 3]) for i in range(9)}
+    words[9] = ["no"] * 200
+    words[10] = ["no"] * 60 + ["so", "on"] * 70 + ["no"] * 80
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "doc_id long, text string")
+    sizes = {r["doc_id"]: len(r["places"]) for r in repeats.suffix_starts(docs).collect()}
+    assert all(sizes[i] <= sizes[i - 3] + 2 for i in (6, 7, 8))
+
+    spans, ids = repeats.shared_passages(docs)
+    keys = {r["doc_id"]: r["key"] for r in ids.collect()}
+    found = {r["doc_id"]: r for r in spans.join(ids, "key").collect()}
+    runs = {i: {tuple(w[at:at + 50]) for at in range(len(w) - 49)} for i, w in words.items()}
+    for i, w in words.items():
+        for name, others in (("repeats", set(words) - {i}), ("cuts", {j for j in words if keys[j] < keys[i]})):
+            places = [k for s in (found[i][name] if i in found else []) for k in range(*s)]
+            assert len(places) == len(set(places))
+            assert set(places) == covered(w, 50, set().union(*(runs[j] for j in others)))
+
+
 def test_planted_passages_are_found_exactly_and_one_copy_stays(spark):
     passage, short = prose(1, 60), prose(2, 49)
     words = {i: prose(100 + i, 80) for i in range(12)}
